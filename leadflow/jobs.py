@@ -331,3 +331,48 @@ def approx_top_companies(spark, folder):
 
 def audit_sample(spark, folder, seed: int = 42):
     return estimates.audit_sample(_t(spark, folder, "funnel"), 0.01, seed)
+
+
+# ---- run audits -------------------------------------------------------------
+
+def funnel_changes_audit(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from .plans.audit import funnel_changes_audit as audit
+
+    state = FunnelState.load(spark, folder)
+    return audit(state.funnel, runs.refresh(FunnelInputs.load(spark, folder), state, cfg))
+
+
+def worklist_diff(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from .plans.audit import worklist_diff as diff
+
+    state = FunnelState.load(spark, folder)
+    return diff(state.funnel, runs.refresh(FunnelInputs.load(spark, folder), state, cfg))
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def stream_route_leads(spark, folder):
+    from .streaming.jobs import stream_route_leads as run
+
+    return run(spark, folder, _t(spark, folder, "funnel"), _t(spark, folder, "partners"), job_folder(spark, "stream_route_leads"))
+
+
+def stream_latest_responses(spark, folder):
+    from .streaming.jobs import stream_latest_responses as run
+
+    return run(spark, folder, _t(spark, folder, "latest_responses"), job_folder(spark, "stream_latest_responses"))
+
+
+def stream_hourly_response_counts(spark, folder):
+    from .streaming.jobs import stream_hourly_response_counts as run
+
+    return run(spark, folder, job_folder(spark, "stream_hourly_response_counts"))
+
+
+def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
+    from .streaming.jobs import stream_funnel_refresh as run
+
+    return run(
+        spark, folder, FunnelState.load(spark, folder), _t(spark, folder, "holidays"), _t(spark, folder, "partners"),
+        job_folder(spark, "stream_funnel_refresh"), cfg,
+    )
