@@ -376,3 +376,26 @@ def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
         spark, folder, FunnelState.load(spark, folder), _t(spark, folder, "holidays"), _t(spark, folder, "partners"),
         job_folder(spark, "stream_funnel_refresh"), cfg,
     )
+
+
+# ---- entity resolution and scoring -------------------------------------------
+
+def near_duplicate_leads(spark, folder):
+    from .operators.resolution import near_duplicate_leads as resolve
+
+    shared_dir(spark)  # the label propagation checkpoints each round there
+    return resolve(_t(spark, folder, "leads"))
+
+
+def qualification_propensity(spark, folder):
+    from .operators.scoring import qualification_propensity as score
+
+    return score(_t(spark, folder, "funnel"), _t(spark, folder, "latest_responses"), _t(spark, folder, "leads"))
+
+
+def backfill_daily_runs(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """One run per calendar day from empty state; returns the final funnel."""
+    from .plans.backfill import backfill_daily_runs as replay
+
+    shared_dir(spark)  # each day's state is checkpointed there
+    return replay(spark, FunnelInputs.load(spark, folder), _store(spark, "backfill_daily_runs"), cfg).funnel
