@@ -7,7 +7,9 @@ path that the same plan still reads would destroy the input, so it is refused.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +70,18 @@ class FunnelState:
         return cls(**{n: empty_table(spark, n) for n in ("funnel", "latest_responses", "partner_leads")})
 
 
+def _normal_path(path: str) -> str:
+    """Comparable form of a path: local paths without the file scheme, others as URIs."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return os.path.abspath(unquote(parsed.path)).rstrip("/")
+    return path.rstrip("/")
+
+
 def input_paths(df: DataFrame) -> set[str]:
     """Files a DataFrame's plan reads (best effort; empty for in-memory frames)."""
     try:
-        return {p.rstrip("/") for p in df.inputFiles()}
+        return {_normal_path(p) for p in df.inputFiles()}
     except Exception:
         return set()
 
@@ -82,7 +92,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ``mode="overwrite"`` replaces a table as a whole; it is refused when the plan
     reads that same location.
     """
-    target = path.rstrip("/")
+    target = _normal_path(path)
     if mode == "overwrite" and any(p == target or p.startswith(target + "/") for p in input_paths(df)):
         raise ValueError(f"refusing to overwrite {target}: the plan reads it")
     df.write.mode(mode).parquet(target)
