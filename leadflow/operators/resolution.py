@@ -21,7 +21,7 @@ PHONE_DIGITS_KEPT = 10  # compare the subscriber part, ignoring country prefixes
 
 def phone_key(phone: Column) -> Column:
     digits = F.regexp_replace(phone, r"[^0-9]", "")
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.substring(F.lpad(digits, PHONE_DIGITS_KEPT, "0"), -PHONE_DIGITS_KEPT, PHONE_DIGITS_KEPT))
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS_KEPT)))
 
 
 def email_key(email: Column) -> Column:
