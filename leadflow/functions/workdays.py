@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FunnelConfig
 
 
-def holiday_dates(holidays: DataFrame) -> DataFrame:
-    """Distinct non-NULL holiday dates; repeated or NULL rows change nothing.
+def holiday_dates(holidays: DataFrame, distinct: bool = True) -> DataFrame:
+    """Non-NULL holiday dates; repeated or NULL rows change nothing.
 
-    At most one row per calendar day, so it is always safe to broadcast.
+    De-duplicated, it has at most one row per calendar day, so it is always safe to
+    broadcast. Anti joins do not need the de-duplication (and its shuffle).
     """
-    return holidays.where(F.col("holiday").isNotNull()).select("holiday").distinct()
+    dates = holidays.where(F.col("holiday").isNotNull()).select("holiday")
+    return dates.distinct() if distinct else dates
 
 
 def is_working_day(day: Column, cfg: FunnelConfig = DEFAULT_CONFIG) -> Column:

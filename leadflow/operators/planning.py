@@ -83,14 +83,24 @@ def _minute_of_day(ts: Column) -> Column:
 
 
 def pooled_plan_days(keyed: DataFrame, holidays: DataFrame, stages, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per lead_id: the pooled day of each stage plus the facts the multiple-match checks need."""
+    """Per lead_id: the pooled day of each stage plus the facts the multiple-match checks need.
+
+    One narrow record per (row, stage) in its pool carries the anchor date; the
+    calendar lookup is joined to it once (broadcast, one row per distinct date), and
+    a single combining aggregate per id yields the first-day stages, the stage-3
+    result count and the stage-4 type check. Stages whose rule takes a later
+    working day (stage 3's fifth) pool through (id, stage, day) counts instead.
+    """
     rules = {s: cfg.rule(s) for s in stages}
+    q3 = stage3_qualifies(cfg) if 3 in stages else F.lit(False)
     recs = F.array(
         *[
             F.struct(
                 F.lit(s).alias("stage"),
                 F.to_date(stage_anchor(s, cfg)).alias("anchor_date"),
                 pools(s, cfg).alias("pool"),
+                (q3 if s == 3 else F.lit(False)).alias("q3"),
+                (_minute_of_day(stage_anchor(3, cfg)) if s == 3 else F.lit(None).cast("int")).alias("q3_minutes"),
             )
             for s in stages
         ]
@@ -105,68 +115,62 @@ def pooled_plan_days(keyed: DataFrame, holidays: DataFrame, stages, cfg: FunnelC
         cfg,
     )
     # One row per distinct anchor date: bounded by the calendar, not by the data.
-    long = long.join(F.broadcast(look), "anchor_date", "inner")
-
     horizon = reduce(lambda acc, s: acc.when(F.col("stage") == s, F.lit(rules[s].horizon_days)), stages, F)
     n_of = reduce(lambda acc, s: acc.when(F.col("stage") == s, F.lit(rules[s].n)), stages, F)
-    cand = long.select(
+    cand = long.join(F.broadcast(look), "anchor_date", "left").select(
         "lead_id",
         "lead_type",
         "stage",
-        F.slice(F.filter("days", lambda d: F.date_diff(d, F.col("anchor_date")) <= horizon), 1, n_of).alias("cand"),
-    ).where(F.size("cand") > 0)
+        "q3",
+        "q3_minutes",
+        F.slice(F.filter(F.coalesce("days", F.array().cast("array<date>")), lambda d: F.date_diff(d, F.col("anchor_date")) <= horizon), 1, n_of).alias("cand"),
+    )
 
-    results = []
     first_stages = [s for s in stages if rules[s].n == 1]
     nth_stages = [s for s in stages if rules[s].n > 1]
-    if first_stages:
-        results.append(
-            cand.where(F.col("stage").isin(*first_stages))
-            .groupBy("lead_id")
-            .agg(*[F.min(F.when(F.col("stage") == s, F.get("cand", 0))).alias(f"_d{s}") for s in first_stages])
-        )
-    if nth_stages:
-        # n-th smallest of the pooled multiset: count days per (id, stage, day) with a
-        # combining aggregate, then walk the few distinct days of each id in order.
-        counts = (
-            cand.where(F.col("stage").isin(*nth_stages))
-            .select("lead_id", "stage", F.explode("cand").alias("day"))
-            .groupBy("lead_id", "stage", "day")
-            .count()
-        )
-        w = Window.partitionBy("lead_id", "stage").orderBy("day")
-        running = counts.withColumn("_cum", F.sum("count").over(w))
-        n_col = reduce(lambda acc, s: acc.when(F.col("stage") == s, F.lit(rules[s].n)), nth_stages, F)
-        nth = running.where((F.col("_cum") >= n_col) & (F.col("_cum") - F.col("count") < n_col))
-        results.append(
-            nth.groupBy("lead_id").agg(*[F.max(F.when(F.col("stage") == s, F.col("day"))).alias(f"_d{s}") for s in nth_stages])
-        )
-    checks = []
+    has_days = F.size("cand") > 0
+    aggs = [F.min(F.when(F.col("stage") == s, F.get("cand", 0))).alias(f"_d{s}") for s in first_stages]
     if 3 in stages:
-        q3 = stage3_qualifies(cfg)
-        checks += [
-            F.sum(q3.cast("int")).alias("_q3_rows"),
-            F.max(F.when(q3, _minute_of_day(stage_anchor(3, cfg)))).alias("_q3_minutes"),
-        ]
-    if checks:
-        results.append(keyed.groupBy("lead_id").agg(*checks))
+        is3 = (F.col("stage") == 3) & F.col("q3")
+        aggs += [F.sum(is3.cast("int")).alias("_q3_rows"), F.max(F.when(is3, F.col("q3_minutes"))).alias("_q3_minutes")]
     if 4 in stages:
-        typed = cand.where(F.col("stage") == 4)
-        t = F.col("lead_type")
-        results.append(
-            typed.groupBy("lead_id").agg(
-                ((F.min(t) != F.max(t)) | (F.max(t.isNull().cast("int")) + F.max(t.isNotNull().cast("int")) == 2)).alias(
-                    "_d4_conflict"
-                )
-            )
+        t = F.when((F.col("stage") == 4) & has_days, F.col("lead_type"))
+        yields = (F.col("stage") == 4) & has_days
+        aggs.append(
+            (
+                (F.min(t) != F.max(t))
+                | ((F.max((yields & F.col("lead_type").isNull()).cast("int")) + F.max((yields & F.col("lead_type").isNotNull()).cast("int"))) == 2)
+            ).alias("_d4_conflict")
         )
-    return reduce(lambda a, b: a.join(b, "lead_id", "full_outer"), results)
+    per_id = cand.groupBy("lead_id").agg(*aggs)
+    if not nth_stages:
+        return per_id
+    # n-th smallest of the pooled multiset: count days per (id, stage, day) with a
+    # combining aggregate, then walk the few distinct days of each id in order.
+    counts = (
+        cand.where(F.col("stage").isin(*nth_stages))
+        .select("lead_id", "stage", F.explode("cand").alias("day"))
+        .groupBy("lead_id", "stage", "day")
+        .count()
+    )
+    w = Window.partitionBy("lead_id", "stage").orderBy("day")
+    running = counts.withColumn("_cum", F.sum("count").over(w))
+    n_col = reduce(lambda acc, s: acc.when(F.col("stage") == s, F.lit(rules[s].n)), nth_stages, F)
+    nth = running.where((F.col("_cum") >= n_col) & (F.col("_cum") - F.col("count") < n_col)).groupBy("lead_id").agg(
+        *[F.max(F.when(F.col("stage") == s, F.col("day"))).alias(f"_d{s}") for s in nth_stages]
+    )
+    return per_id.join(nth, "lead_id", "full_outer")
 
 
 def plan_stages(funnel: DataFrame, holidays: DataFrame, stages=(1, 2, 3, 4), cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the due times of ``stages`` into NULL planned cells; one row per input row."""
     keyed = funnel.where(F.col("lead_id").isNotNull()).select(*FUNNEL_COLUMNS)
     rest = funnel.where(F.col("lead_id").isNull()).select(*FUNNEL_COLUMNS)
+    return plan_keyed(keyed, holidays, stages, cfg).unionByName(rest).to(FUNNEL)
+
+
+def plan_keyed(keyed: DataFrame, holidays: DataFrame, stages=(1, 2, 3, 4), cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``plan_stages`` for rows that all have a lead_id (NULL-id rows are never planned)."""
     per_id = pooled_plan_days(keyed, holidays, stages, cfg)
     j = keyed.join(per_id, "lead_id", "left")
 
@@ -193,7 +197,6 @@ def plan_stages(funnel: DataFrame, holidays: DataFrame, stages=(1, 2, 3, 4), cfg
             ).otherwise(stage4_value(F.col("_d4"), cfg)),
         ).otherwise(planned(4))
 
-    out = j.select(
+    return j.select(
         *[new[int(c[5])].cast("timestamp_ntz").alias(c) if c.endswith("planned_at") and int(c[5]) in new else F.col(c) for c in FUNNEL_COLUMNS]
     )
-    return out.unionByName(rest).to(FUNNEL)

@@ -41,8 +41,8 @@ def split_by_partner(leads: DataFrame, partners: DataFrame) -> tuple[DataFrame,
     )
 
 
-def unseen_distinct(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """Distinct ``rows`` whose (lead_id, created_at) pair the target does not hold.
+def unseen_distinct_parts(rows: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(keyed, NULL-id) distinct ``rows`` whose (lead_id, created_at) pair the target does not hold.
 
     NULL-id rows cannot match, so they skip the anti join. The anti join partitions
     by the pair, and the following de-duplication over all columns reuses that
@@ -51,6 +51,11 @@ def unseen_distinct(rows: DataFrame, target: DataFrame) -> DataFrame:
     keys = target.where(F.col("lead_id").isNotNull() & F.col("created_at").isNotNull()).select(*KEY).distinct()
     with_id = rows.where(F.col("lead_id").isNotNull()).join(keys, KEY, "left_anti").select(*LEAD_COLUMNS).distinct()
     no_id = rows.where(F.col("lead_id").isNull()).distinct()
+    return with_id, no_id
+
+
+def unseen_distinct(rows: DataFrame, target: DataFrame) -> DataFrame:
+    with_id, no_id = unseen_distinct_parts(rows, target)
     return with_id.unionByName(no_id)
 
 

@@ -18,14 +18,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
-from ..operators.filling import fill_stage_actuals
-from ..operators.planning import plan_stages
+from ..operators.filling import fill_keyed
+from ..operators.planning import plan_keyed
 from ..operators.responses import merge_latest_responses, pick_latest_responses, pivot_stage_responses
-from ..operators.routing import route_funnel_leads, route_partner_leads
+from ..operators.routing import as_funnel_rows, route_partner_leads, split_by_partner, unseen_distinct_parts
 from ..operators.status import resolve_final_status
 from ..operators.worklist import build_worklist
+from ..sources.schemas import FUNNEL, FUNNEL_COLUMNS
 from ..sources.store import Run, StateStore
 from ..sources.tables import FunnelInputs, FunnelState, table_path, write_table
 
@@ -34,7 +36,12 @@ from ..sources.tables import FunnelInputs, FunnelState, table_path, write_table
 class IngestResult:
     partner_leads: DataFrame
     latest_responses: DataFrame
-    funnel: DataFrame
+    keyed: DataFrame  # funnel rows with a lead_id, filled
+    unkeyed: DataFrame  # funnel rows without one: never filled, planned or re-statused
+
+    @property
+    def funnel(self) -> DataFrame:
+        return self.keyed.unionByName(self.unkeyed).to(FUNNEL)
 
 
 def merged_latest(inputs: FunnelInputs, state: FunnelState) -> DataFrame:
@@ -43,12 +50,25 @@ def merged_latest(inputs: FunnelInputs, state: FunnelState) -> DataFrame:
 
 
 def ingest(inputs: FunnelInputs, state: FunnelState, cfg: FunnelConfig = DEFAULT_CONFIG, latest: DataFrame | None = None) -> IngestResult:
-    """Route, merge and fill. ``latest`` may be the already materialised merge."""
+    """Route, merge and fill. ``latest`` may be the already materialised merge.
+
+    Keyed and NULL-id rows are kept apart from the start, so the routing of new
+    leads is planned once per part and NULL-id rows never enter an id join.
+    """
     partner_leads = route_partner_leads(inputs.leads, state.partner_leads, inputs.partners)
-    routed = route_funnel_leads(inputs.leads, state.funnel, inputs.partners)
+    _, other_rows = split_by_partner(inputs.leads, inputs.partners)
+    new_keyed, new_unkeyed = unseen_distinct_parts(other_rows, state.funnel)
+    prior = state.funnel.select(*FUNNEL_COLUMNS)
+    keyed = prior.where(F.col("lead_id").isNotNull()).unionByName(as_funnel_rows(new_keyed))
+    unkeyed = prior.where(F.col("lead_id").isNull()).unionByName(as_funnel_rows(new_unkeyed))
     latest = merged_latest(inputs, state) if latest is None else latest
-    funnel = fill_stage_actuals(routed, pivot_stage_responses(latest), cfg)
-    return IngestResult(partner_leads, latest, funnel)
+    return IngestResult(partner_leads, latest, fill_keyed(keyed, pivot_stage_responses(latest), cfg), unkeyed)
+
+
+def plan_keyed_rows(keyed: DataFrame, holidays: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    f = resolve_final_status(keyed, cfg)
+    f = plan_keyed(f, holidays, (1, 2, 3, 4), cfg)
+    return resolve_final_status(f, cfg)
 
 
 def plan(funnel: DataFrame, holidays: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -56,15 +76,17 @@ def plan(funnel: DataFrame, holidays: DataFrame, cfg: FunnelConfig = DEFAULT_CON
 
     The first status pass matters: when a stage is skipped the second pass sees a
     plan pattern the status rule does not cover and keeps the first pass's value.
+    NULL-id rows pass through unchanged.
     """
-    f = resolve_final_status(funnel, cfg)
-    f = plan_stages(f, holidays, (1, 2, 3, 4), cfg)
-    return resolve_final_status(f, cfg)
+    keyed = funnel.where(F.col("lead_id").isNotNull()).select(*FUNNEL_COLUMNS)
+    unkeyed = funnel.where(F.col("lead_id").isNull()).select(*FUNNEL_COLUMNS)
+    return plan_keyed_rows(keyed, holidays, cfg).unionByName(unkeyed).to(FUNNEL)
 
 
 def refresh(inputs: FunnelInputs, state: FunnelState, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The next funnel state as one lazy plan (nothing written)."""
-    return plan(ingest(inputs, state, cfg).funnel, inputs.holidays, cfg)
+    res = ingest(inputs, state, cfg)
+    return plan_keyed_rows(res.keyed, inputs.holidays, cfg).unionByName(res.unkeyed).to(FUNNEL)
 
 
 def _out(run: Run, name: str) -> str:
