@@ -5,6 +5,7 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,8 +177,16 @@ def initial_load(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 
 
 def resume_interrupted_refresh(spark, folder, state_root: str | None = None, cfg: FunnelConfig = DEFAULT_CONFIG):
-    """Finish the run after the saved state in ``state_root``, ignoring partial attempts."""
-    store = StateStore(spark, state_root) if state_root else _store(spark, "resume_interrupted_refresh")
+    """Finish the run that follows the saved state of ``folder``.
+
+    The run store defaults to a folder named after the input location, so calling
+    the job again after a stop finds the earlier attempts: an uncommitted attempt
+    is ignored and the run redone; a committed run is returned unchanged.
+    """
+    if state_root is None:
+        digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        state_root = f"{shared_dir(spark)}/leadflow-state/resume-{digest}"
+    store = StateStore(spark, state_root)
     run = runs.resume_refresh(spark, FunnelInputs.load(spark, folder), FunnelState.load(spark, folder), store, 1, cfg)
     return store.table(run, "funnel")
 
