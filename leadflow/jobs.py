@@ -404,7 +404,11 @@ def qualification_propensity(spark, folder):
 
 def backfill_daily_runs(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     """One run per calendar day from empty state; returns the final funnel."""
-    from .plans.backfill import backfill_daily_runs as replay
-
-    shared_dir(spark)  # each day's state is checkpointed there
-    return replay(spark, FunnelInputs.load(spark, folder), _store(spark, "backfill_daily_runs"), cfg).funnel
+    from .plans.backfill import MultipleMatchError, certain_stage3_conflicts, replay_by_events
+
+    shared_dir(spark)  # replay rounds are checkpointed there
+    inputs = FunnelInputs.load(spark, folder)
+    hit = certain_stage3_conflicts(inputs, cfg).orderBy("day", "lead_id").first()
+    if hit is not None:
+        raise MultipleMatchError(f"the run of {hit['day']} plans stage 3 of lead {hit['lead_id']} several times")
+    return replay_by_events(spark, inputs, _store(spark, "backfill_daily_runs"), cfg).funnel
