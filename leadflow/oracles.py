@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "operators" / "sql"
+SQL_DIRS = (Path(__file__).parent / "operators" / "sql", Path(__file__).parent / "streaming" / "sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Statement text per job name. A streaming job's statement is its final result
+    when the input arrives as one batch."""
+    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
