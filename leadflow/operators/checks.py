@@ -12,7 +12,7 @@ from ..functions.tracks import actual, is_entry, is_full, is_short, plan_mask, p
 from ..functions.workdays import next_working_days, nth_within, working_calendar
 from ..sources.schemas import LEAD_COLUMNS
 from .planning import stage_anchor
-from .responses import ANSWER_COLUMNS, pick_latest_responses
+from .responses import pick_latest_responses
 from .routing import KEY, partner_names
 from .status import COVERED_MASKS
 

@@ -4,11 +4,10 @@ placeholder lead id) are reduced before any shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..config import DEFAULT_CONFIG, LOST, QUALIFIED, TRACK_STAGES, TRACK_TYPES, FunnelConfig
+from ..config import DEFAULT_CONFIG, LOST, QUALIFIED, TRACK_STAGES, FunnelConfig
 from ..functions.timeutil import hours_between, month_start, whole_hours_between, whole_seconds_between
 from ..functions.tracks import actual, planned, status, track
 from ..sources.schemas import LEAD_COLUMNS

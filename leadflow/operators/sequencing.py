@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 def _local_numbers(key: str, out: str):
     def number(batches):
-        import pandas as pd
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
