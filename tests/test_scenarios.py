@@ -295,3 +295,23 @@ def test_link_values_are_not_escaped(spark):
     _, work = run(spark, inputs(spark, [e]), empty_state(spark))
     link = only(work)["handoff_link"]
     assert "&company=A & B&" in link and "&phone=&" in link
+
+
+def test_rerun_on_own_output_adds_only_null_id_rows(spark):
+    leads = [
+        lead(),
+        lead(lead_id="L2", lead_type="NBD-CRR-IN"),
+        lead(lead_id="L3", lead_type="CRR-NG"),
+        lead(lead_id=None),
+    ]
+    answers = [("L1", "LC1", datetime(2024, 1, 8, 9, 0), "Qualified", None), ("L2", "LC3", datetime(2024, 1, 9, 9, 0), "Lost", "price")]
+    inp = inputs(spark, leads, answers)
+    once, _ = run(spark, inp, empty_state(spark))
+    twice, _ = run(spark, inp, once)
+
+    def keyed(state):
+        return sorted(tuple(r) for r in state.funnel.where(F.col("lead_id").isNotNull()).collect())
+
+    assert keyed(once) == keyed(twice)
+    assert twice.funnel.where(F.col("lead_id").isNull()).count() == 2 * once.funnel.where(F.col("lead_id").isNull()).count()
+    assert sorted(map(tuple, once.latest_responses.collect())) == sorted(map(tuple, twice.latest_responses.collect()))
