@@ -49,3 +49,20 @@ def test_overwrite_of_own_input_is_refused(spark, tmp_path):
     spark.range(3).write.parquet(path)
     with pytest.raises(ValueError):
         write_table(spark.read.parquet(path), path, mode="overwrite")
+
+
+def test_resume_on_real_tables_equals_one_clean_run(spark, small, tmp_path):
+    from compare import canon
+    from leadflow import jobs
+
+    root = str(tmp_path / "state")
+    store = StateStore(spark, root)
+    stale = store.new_attempt(1)
+    # a stopped attempt that got as far as the partner table
+    jobs._t(spark, small, "partner_leads").write.parquet(f"{stale.path}/partner_leads.parquet")
+    resumed = jobs.resume_interrupted_refresh(spark, small, state_root=root)
+    clean = jobs.refresh_funnel(spark, small)
+    assert canon(resumed.collect()) == canon(clean.collect())
+    assert len(store.committed()) == 1 and store.uncommitted() == [stale]
+    again = jobs.resume_interrupted_refresh(spark, small, state_root=root)
+    assert canon(again.collect()) == canon(resumed.collect()) and len(store.committed()) == 1
