@@ -412,3 +412,7 @@ def backfill_daily_runs(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     if hit is not None:
         raise MultipleMatchError(f"the run of {hit['day']} plans stage 3 of lead {hit['lead_id']} several times")
     return replay_by_events(spark, inputs, _store(spark, "backfill_daily_runs"), cfg).funnel
+
+
+def salesperson_punctuality(spark, folder):
+    return reports.salesperson_punctuality(_t(spark, folder, "funnel"))

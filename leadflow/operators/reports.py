@@ -216,3 +216,29 @@ def tasks_due_per_day(funnel: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
         .groupBy(F.to_date("due_at").alias("due_date"), "current_step")
         .agg(F.count(F.lit(1)).alias("tasks"))
     )
+
+
+def salesperson_punctuality(funnel: DataFrame) -> DataFrame:
+    """Per salesperson (NULL its own group) and stage: answered tasks, on-time ones,
+    and mean hours late (negative when early), over rows with both a due time and
+    an answer time for the stage."""
+    recs = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("stage"),
+                (actual(n) <= planned(n)).alias("on_time"),
+                hours_between(planned(n), actual(n)).alias("late"),
+            )
+            for n in (1, 2, 3, 4)
+        ]
+    )
+    return (
+        funnel.select("salesperson", F.inline(recs))
+        .where(F.col("late").isNotNull())
+        .groupBy("salesperson", "stage")
+        .agg(
+            F.count(F.lit(1)).alias("answered"),
+            F.sum(F.col("on_time").cast("long")).alias("on_time"),
+            F.avg("late").alias("mean_hours_late"),
+        )
+    )
