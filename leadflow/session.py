@@ -1,4 +1,4 @@
-"""Spark session defaults and the shared working folder of a job."""
+"""Spark session defaults and the shared working folders of a job."""
 
 from __future__ import annotations
 
@@ -39,17 +39,24 @@ def apply_defaults(spark: SparkSession) -> None:
             pass
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for state snapshots and lineage cuts.
+def state_dir(spark: SparkSession) -> str:
+    """The folder for state that later sessions must find again: ``spark.checkpoint.dir`` itself.
 
-    It is ``spark.checkpoint.dir`` of the session. Only when that is unset (a local
-    session, as in tests) a private temporary folder is created and registered.
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    On a cluster that would put state on one machine's disk, so it is an error.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="leadflow-")
         spark.conf.set("spark.checkpoint.dir", path)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """This session's own folder below ``spark.checkpoint.dir``, for intermediate tables and lineage cuts."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(state_dir(spark))
+    return sc.getCheckpointDir().rstrip("/")
