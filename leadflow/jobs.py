@@ -34,9 +34,9 @@ from .operators.worklist import (
     open_leads as _open,
 )
 from .plans import refresh as runs
-from .session import shared_dir
+from .session import shared_dir, state_dir
 from .sources.schemas import LEAD_COLUMNS
-from .sources.store import StateStore
+from .sources.store import HadoopFS, StateStore
 from .sources.tables import FunnelInputs, FunnelState, load_table, table_path, write_table
 
 
@@ -49,6 +49,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/leadflow-jobs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_folder(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+    """The folder in which ``job`` over ``folder`` finds its earlier work, in this session or a later one.
+
+    It depends on the files of ``tables``: when one of them changes, the job starts anew.
+    """
+    fs = HadoopFS(spark)
+    built_on = [folder.rstrip("/"), *[line for t in tables for line in (t, *fs.changes(table_path(folder, t)))]]
+    digest = hashlib.sha256("\n".join(built_on).encode("utf-8")).hexdigest()[:16]
+    return f"{state_dir(spark)}/leadflow-state/{job}-{digest}"
+
+
 def _publish(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
     out = table_path(job_folder(spark, job), table)
     write_table(df, out)
@@ -103,7 +114,8 @@ def new_leads_since_state(spark, folder):
 
 def _plan_stage(stage):
     def job(spark, folder):
-        return plan_stages(_t(spark, folder, "funnel"), _t(spark, folder, "holidays"), (stage,))
+        # written at once, so that an id with several plans fails the job, whatever is read of its result
+        return _publish(spark, plan_stages(_t(spark, folder, "funnel"), _t(spark, folder, "holidays"), (stage,)), f"plan_stage{stage}", "funnel")
 
     job.__name__ = f"plan_stage{stage}"
     job.__doc__ = f"Due times of stage {stage} on the saved funnel."
@@ -139,11 +151,29 @@ def completion_link(spark, folder):
 
 
 def build_worklist(spark, folder):
-    return _publish(spark, _worklist(_t(spark, folder, "funnel")), "build_worklist", "worklist")
+    """Replace the stored worklist of ``folder`` as a whole; :func:`stored_worklist` reads it."""
+    place = kept_folder(spark, "worklist", folder)
+    number = max([int(name) for name in _finished(spark, place)], default=0) + 1
+    write_table(_worklist(_t(spark, folder, "funnel")), table_path(f"{place}/{number:08d}", "worklist"))
+    return stored_worklist(spark, folder)
+
+
+def _finished(spark, place):
+    fs = HadoopFS(spark)
+    return [name for name in fs.list_dirs(place) if fs.exists(f"{table_path(f'{place}/{name}', 'worklist')}/_SUCCESS")]
+
+
+def stored_worklist(spark, folder):
+    """The worklist that :func:`build_worklist` stored last. A new one takes over in the moment it is complete."""
+    place = kept_folder(spark, "worklist", folder)
+    return _t(spark, f"{place}/{max(_finished(spark, place))}", "worklist")
 
 
 # ---- whole runs -------------------------------------------------------------
 
+RUN_TABLES = ("leads", "responses", "stage2_responses", "holidays", "partners", "funnel", "latest_responses", "partner_leads")
+
+
 def _store(spark: SparkSession, job: str) -> StateStore:
     return StateStore(spark, job_folder(spark, job))
 
@@ -179,13 +209,13 @@ def initial_load(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 def resume_interrupted_refresh(spark, folder, state_root: str | None = None, cfg: FunnelConfig = DEFAULT_CONFIG):
     """Finish the run that follows the saved state of ``folder``.
 
-    The run store defaults to a folder named after the input location, so calling
-    the job again after a stop finds the earlier attempts: an uncommitted attempt
-    is ignored and the run redone; a committed run is returned unchanged.
+    The run store defaults to a folder that depends on the input files alone, so
+    calling the job again after a stop, in a new session too, finds the earlier
+    attempts: an uncommitted attempt is ignored and the run redone; a committed run is
+    returned unchanged. Changed inputs or a newer saved state start a new run.
     """
     if state_root is None:
-        digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
-        state_root = f"{shared_dir(spark)}/leadflow-state/resume-{digest}"
+        state_root = kept_folder(spark, "resume", folder, *RUN_TABLES)
     store = StateStore(spark, state_root)
     run = runs.resume_refresh(spark, FunnelInputs.load(spark, folder), FunnelState.load(spark, folder), store, 1, cfg)
     return store.table(run, "funnel")
@@ -363,19 +393,19 @@ def worklist_diff(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 def stream_route_leads(spark, folder):
     from .streaming.jobs import stream_route_leads as run
 
-    return run(spark, folder, _t(spark, folder, "funnel"), _t(spark, folder, "partners"), job_folder(spark, "stream_route_leads"))
+    return run(spark, folder, _t(spark, folder, "funnel"), _t(spark, folder, "partners"), kept_folder(spark, "stream-route", folder, "funnel", "partners"))
 
 
 def stream_latest_responses(spark, folder):
     from .streaming.jobs import stream_latest_responses as run
 
-    return run(spark, folder, _t(spark, folder, "latest_responses"), job_folder(spark, "stream_latest_responses"))
+    return run(spark, folder, _t(spark, folder, "latest_responses"), kept_folder(spark, "stream-latest", folder, "latest_responses"))
 
 
 def stream_hourly_response_counts(spark, folder):
     from .streaming.jobs import stream_hourly_response_counts as run
 
-    return run(spark, folder, job_folder(spark, "stream_hourly_response_counts"))
+    return run(spark, folder, kept_folder(spark, "stream-hourly", folder))
 
 
 def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
@@ -383,7 +413,7 @@ def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 
     return run(
         spark, folder, FunnelState.load(spark, folder), _t(spark, folder, "holidays"), _t(spark, folder, "partners"),
-        job_folder(spark, "stream_funnel_refresh"), cfg,
+        kept_folder(spark, "stream-refresh", folder, "funnel", "latest_responses", "partner_leads", "holidays", "partners"), cfg,
     )
 
 
@@ -392,7 +422,6 @@ def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 def near_duplicate_leads(spark, folder):
     from .operators.resolution import near_duplicate_leads as resolve
 
-    shared_dir(spark)  # the label propagation checkpoints each round there
     return resolve(_t(spark, folder, "leads"))
 
 

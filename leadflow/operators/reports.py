@@ -111,12 +111,7 @@ def stage_punctuality(funnel: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
             for n in (1, 2, 3, 4)
         ]
     )
-    pairs = F.broadcast(_track_stage_pairs(funnel.sparkSession))
-    long = (
-        funnel.select(track(cfg).alias("track"), F.inline(recs))
-        .where(F.col("track").isNotNull() & F.col("late").isNotNull())
-        .join(pairs, ["track", "stage"], "left_semi")
-    )
+    long = funnel.select(track(cfg).alias("track"), F.inline(recs)).where(F.col("track").isNotNull() & F.col("late").isNotNull())
     return long.groupBy("track", "stage").agg(
         F.count(F.lit(1)).alias("answered"),
         F.sum(F.col("on_time").cast("long")).alias("on_time"),
@@ -157,7 +152,7 @@ def lead_timeline(answers: DataFrame) -> DataFrame:
         F.col("status").asc_nulls_last(),
         F.col("reason").asc_nulls_last(),
     ]
-    numbered = number_within_key(keyed, "lead_id", order, "seq")
+    numbered = number_within_key(keyed, "lead_id", F.date_trunc("hour", "responded_at"), order, "seq")
     return numbered.select("lead_id", "seq", "step", "responded_at", "status", "reason")
 
 

@@ -1,13 +1,10 @@
 """Entity resolution: lead ids that are the same contact under different ids.
 
-Two ids are linked when they share a normalised phone number, a normalised email
-address, or a normalised (contact name, company) pair. Groups are the connected
-components of that relation, found by min-label propagation over the bipartite
-(id, key) edge list: each round takes the smallest label over the ids sharing a
-key and then the smallest over each id's keys. Both steps are combining
-aggregates, so a key shared by a large share of the leads costs one partial
-minimum per task, and no pairs of ids are ever produced. Each round's labels are
-checkpointed to cut the lineage of the loop.
+Two ids are linked when they share a whole phone number or an email address and their
+contact names sound alike. A name and a company alone never link two leads: large
+companies employ several people of one name. Nor does a phone alone: colleagues share
+one. Groups are the connected components of the links. A key shared by many leads
+links each of them to the smallest, so no pairs of ids are ever produced.
 """
 
 from __future__ import annotations
@@ -15,13 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.scratch import Scratch
+from .components import connected_components
+
 MIN_PHONE_DIGITS = 7  # shorter digit strings are extensions or junk, not phone numbers
-PHONE_DIGITS_KEPT = 10  # compare the subscriber part, ignoring country prefixes
+HOME_COUNTRY_CODE = "1"  # of numbers written without a country prefix
+
 
+def phone_key(phone: Column, home_country_code: str = HOME_COUNTRY_CODE) -> Column:
+    """All digits of the number, country code included; NULL for junk.
 
-def phone_key(phone: Column) -> Column:
+    A leading ``+`` or ``00`` announces a country code; other numbers get the home one.
+    """
     digits = F.regexp_replace(phone, r"[^0-9]", "")
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS_KEPT)))
+    whole = (
+        F.when(F.trim(phone).startswith("+"), digits)
+        .when(digits.startswith("00"), F.substring(digits, 3, 100))
+        .otherwise(F.concat(F.lit(home_country_code), digits))
+    )
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, whole)
 
 
 def email_key(email: Column) -> Column:
@@ -29,46 +38,27 @@ def email_key(email: Column) -> Column:
     return F.when(e.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$"), e)
 
 
-def _squash(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def name_sound(name: Column) -> Column:
+    """The words of a name by sound, in any order; NULL without a letter."""
+    words = F.filter(F.split(F.lower(name), r"[^\p{L}]+"), lambda w: w != "")
+    return F.when(F.size(words) > 0, F.array_join(F.array_sort(F.transform(words, F.soundex)), " "))
 
 
-def name_key(name: Column, company: Column) -> Column:
-    n, c = _squash(name), _squash(company)
-    return F.when((F.length(n) > 0) & (F.length(c) > 0), F.concat(n, F.lit("|"), c))
-
-
-def contact_edges(leads: DataFrame) -> DataFrame:
-    """Distinct (lead_id, key) pairs; the key is tagged with its kind."""
+def contact_keys(leads: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -> DataFrame:
+    """(lead_id, key) pairs; ids with a common key are the same contact. The key is a phone or email with the name's sound."""
+    sound = name_sound(F.col("contact_name"))
     keys = F.array(
-        F.concat(F.lit("phone:"), phone_key(F.col("phone"))),
-        F.concat(F.lit("email:"), email_key(F.col("email"))),
-        F.concat(F.lit("name:"), name_key(F.col("contact_name"), F.col("company"))),
-    )
-    return (
-        leads.where(F.col("lead_id").isNotNull())
-        .select("lead_id", F.explode(keys).alias("key"))
-        .where(F.col("key").isNotNull())
-        .distinct()
+        F.concat(F.lit("phone:"), phone_key(F.col("phone"), home_country_code), F.lit("|"), sound),
+        F.concat(F.lit("email:"), email_key(F.col("email")), F.lit("|"), sound),
     )
+    return leads.where(F.col("lead_id").isNotNull()).select("lead_id", F.explode(F.array_compact(keys)).alias("key"))
 
 
-def connected_ids(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(lead_id, group_id) with group_id the smallest id of the component, until stable."""
-    labels = edges.select("lead_id").distinct().withColumn("label", F.col("lead_id")).checkpoint()
-    rounds = 0
-    while True:
-        key_label = edges.join(labels, "lead_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        new = edges.join(key_label, "key").groupBy("lead_id").agg(F.min("klabel").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "lead_id").where(F.col("n.label") < F.col("o.label")).limit(1).count()
-        labels = new
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels.withColumnRenamed("label", "group_id")
-
-
-def near_duplicate_leads(leads: DataFrame) -> DataFrame:
-    """Groups of two or more lead ids that share a contact key: group_id, lead_id, group_size."""
-    groups = connected_ids(contact_edges(leads))
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
-    return groups.join(sizes, "group_id").select("group_id", "lead_id", "group_size")
+def near_duplicate_leads(leads: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -> DataFrame:
+    """Groups of two or more lead ids that are the same contact: group_id, lead_id, group_size."""
+    scratch = Scratch(leads.sparkSession, "near-duplicate-leads")
+    keys = scratch.save(contact_keys(leads, home_country_code), "contact-keys")
+    lowest = keys.groupBy("key").agg(F.min("lead_id").alias("lowest"), F.max("lead_id").alias("highest")).where("lowest < highest")
+    groups = connected_components(keys.join(lowest, "key").select("lead_id", "lowest"), scratch)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("component").alias("group_id"), F.col("node").alias("lead_id"), "group_size")

@@ -1,62 +1,27 @@
 """Numbering rows within a key when one key may hold a large share of the data.
 
 A plain ``row_number().over(Window.partitionBy(key))`` sorts every row of a key
-inside a single task. Here the rows are range-partitioned on (key, order), so a
-hot key is spread over several partitions; each partition numbers its rows
-locally, and a per-partition offset is added for keys that continue from earlier
-partitions. Only keys crossing a partition boundary need an offset, so that table
-has at most one row per partition and is broadcast.
+inside a single task. Here each key's rows are cut into slots along their order, for
+instance one per hour. The rows of a slot are numbered on their own, and a running
+total over the slots' row counts gives each slot its first number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _local_numbers(key: str, out: str):
-    def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        prev_key, prev_count = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            starts = keys.ne(keys.shift())
-            starts.iloc[0] = keys.iloc[0] != prev_key
-            group = starts.cumsum()
-            local = pdf.groupby(group.values).cumcount().astype("int64") + 1
-            if not starts.iloc[0]:
-                local[group == group.iloc[0]] += prev_count
-            pdf = pdf.assign(**{out: local.values, "_pid": pid})
-            prev_key = keys.iloc[-1]
-            prev_count = int(local.iloc[-1])
-            yield pdf
-
-    return number
-
-
-def number_within_key(df: DataFrame, key: str, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... per ``key`` following ``order`` (key must be non-NULL)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(key).asc()] + list(order)
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    schema = T.StructType(ranged.schema.fields + [T.StructField(out, T.LongType()), T.StructField("_pid", T.IntegerType())])
-    local = ranged.mapInPandas(_local_numbers(key, out), schema)
-
-    counts = local.groupBy("_pid", key).agg(F.max(out).alias("_cnt"))
-    w = Window.partitionBy(key).orderBy("_pid")
-    offsets = (
-        counts.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
-        .where(F.col("_offset") > 0)
-        .select("_pid", key, "_offset")
-    )
+def number_within_key(df: DataFrame, key: str, slot: Column, order: list[Column], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... per ``key`` (non-NULL) following ``slot``, NULL last, and then ``order``."""
+    slotted = df.withColumn("_slot", slot)
+    counts = slotted.groupBy(F.col(key).alias("_key"), F.col("_slot").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_key").orderBy(F.col("_of").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_key", "_of", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(key, "_slot").orderBy(*order))
     return (
-        local.join(F.broadcast(offsets), ["_pid", key], "left")
-        .withColumn(out, F.col(out) + F.coalesce(F.col("_offset"), F.lit(0)))
-        .drop("_pid", "_offset")
+        slotted.withColumn("_within", within)
+        .join(starts, (F.col(key) == F.col("_key")) & F.col("_slot").eqNullSafe(F.col("_of")))
+        .withColumn(out, F.col("_before") + F.col("_within"))
+        .select(*df.columns, out)
     )

@@ -118,14 +118,18 @@ def run_refresh(
     seq: int,
     cfg: FunnelConfig = DEFAULT_CONFIG,
 ) -> Run:
-    """Execute one run on ``state`` and commit it as run ``seq`` of ``store``."""
+    """Execute one run on ``state`` and commit it as run ``seq`` of ``store``; a failed run leaves no tables."""
     from ..sources.tables import load_table
 
     run = store.new_attempt(seq)
-    ingested = run_ingest(spark, inputs, state, run, cfg)
-    write_table(plan(ingested.funnel, inputs.holidays, cfg), _out(run, "funnel"))
-    write_table(build_worklist(load_table(spark, run.path, "funnel"), cfg), _out(run, "worklist"))
-    store.commit(run)
+    try:
+        ingested = run_ingest(spark, inputs, state, run, cfg)
+        write_table(plan(ingested.funnel, inputs.holidays, cfg), _out(run, "funnel"))
+        write_table(build_worklist(load_table(spark, run.path, "funnel"), cfg), _out(run, "worklist"))
+        store.commit(run)
+    except Exception:
+        store.discard(run)
+        raise
     return run
 
 

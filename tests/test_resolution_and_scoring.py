@@ -1,4 +1,4 @@
-"""Near-duplicate groups equal a union-find over shared keys; scores equal a direct computation."""
+"""Near-duplicate groups equal those of all pairs; scores equal a direct computation."""
 
 import math
 from collections import defaultdict
@@ -6,49 +6,55 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from leadflow import jobs
-from leadflow.operators.resolution import contact_edges, near_duplicate_leads
+from leadflow.operators.resolution import name_sound, near_duplicate_leads
 from leadflow.operators.scoring import ATTRIBUTES, qualification_propensity, training_answers
 
 
-def test_groups_equal_union_find(spark, medium):
-    leads = jobs._t(spark, medium, "leads")
-    edges = contact_edges(leads).collect()
-    parent = {}
+def test_groups_equal_all_pairs(spark, small):
+    leads = [r for r in jobs._t(spark, small, "leads").collect() if r["lead_id"]]
+
+    def contact(r):
+        phone, email = r["phone"] or "", (r["email"] or "").strip().lower()
+        digits = "".join(c for c in phone if c.isdigit())
+        return (digits if phone.strip().startswith("+") else "1" + digits) if len(digits) >= 7 else None, email or None
+
+    sounds = {r[0]: r[1] for r in jobs._t(spark, small, "leads").select("contact_name", name_sound(F.col("contact_name"))).distinct().collect()}
+    rows = [(r["lead_id"], *contact(r), sounds[r["contact_name"]]) for r in leads]
+    parent = {r[0]: r[0] for r in rows}
 
     def find(x):
-        parent.setdefault(x, x)
         while parent[x] != x:
-            parent[x] = parent[parent[x]]
             x = parent[x]
         return x
 
-    by_key = defaultdict(list)
-    for e in edges:
-        by_key[e["key"]].append(e["lead_id"])
-        find(e["lead_id"])
-    for ids in by_key.values():
-        for other in ids[1:]:
-            a, b = find(ids[0]), find(other)
-            if a != b:
+    for i, (x, phone, email, sound) in enumerate(rows):
+        for y, phone2, email2, sound2 in rows[:i]:
+            if sound and sound == sound2 and (phone and phone == phone2 or email and email == email2):
+                a, b = find(x), find(y)
                 parent[max(a, b)] = min(a, b)
     comps = defaultdict(set)
     for x in parent:
         comps[find(x)].add(x)
     want = {(min(c), x, len(c)) for c in comps.values() if len(c) >= 2 for x in c}
-    got = {(r["group_id"], r["lead_id"], r["group_size"]) for r in near_duplicate_leads(leads).collect()}
+    got = {(r["group_id"], r["lead_id"], r["group_size"]) for r in near_duplicate_leads(jobs._t(spark, small, "leads")).collect()}
     assert got == want
 
 
-def test_made_up_contacts_are_linked(spark):
+def test_made_up_contacts(spark):
     from builders import lead, leads_df
 
-    # made-up contacts: same phone in two formats, same email in two cases, and an unrelated lead
+    # made-up contacts
     df = leads_df(
         spark,
-        lead(lead_id="A", phone="+1 (555) 010-2000", email="x@a.test", contact_name="Ann", company="Acme"),
-        lead(lead_id="B", phone="555.010.2000", email="y@b.test", contact_name="Bob", company="Beta"),
-        lead(lead_id="C", phone=None, email="Y@B.TEST ", contact_name="Cy", company="Gamma"),
-        lead(lead_id="D", phone="12", email="not-an-email", contact_name="Dee", company="Delta"),
+        lead(lead_id="A", phone="+1 (555) 010-2000", email="x@a.test", contact_name="Ann Lindqvist", company="Acme"),
+        lead(lead_id="B", phone="555.010.2000", email="y@b.test", contact_name="LINDQUIST, Ann", company="Beta"),
+        lead(lead_id="C", phone=None, email="Y@B.TEST ", contact_name="Anne Lindqvist", company="Gamma"),
+        # strangers: same name and company, other phone and email; same phone, other name; other country
+        lead(lead_id="D", phone="+1 555 010 2001", email="z@a.test", contact_name="Ann Lindqvist", company="Acme"),
+        lead(lead_id="E", phone="+1 555 010 2000", email="e@a.test", contact_name="Bob Szabo", company="Acme"),
+        lead(lead_id="F", phone="+44 555 010 2000", email="f@a.test", contact_name="Ann Lindqvist", company="Acme"),
+        lead(lead_id="G", phone="12", email="not-an-email", contact_name="Ann Lindqvist", company="Acme"),
+        lead(lead_id="H", phone="12", email="not-an-email", contact_name="Ann Lindqvist", company="Acme"),
     )
     got = {(r["group_id"], r["lead_id"]) for r in near_duplicate_leads(df).collect()}
     assert got == {("A", "A"), ("A", "B"), ("A", "C")}

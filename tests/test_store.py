@@ -26,7 +26,7 @@ def test_failed_run_publishes_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         run_refresh(spark, inputs(spark, bad), store.state(run1), store, 2)
     assert store.latest() == run1
-    assert len(store.uncommitted()) == 1
+    assert store.uncommitted() == []  # its tables are gone too
 
 
 def test_resume_ignores_partial_attempt_and_reuses_committed_run(spark, tmp_path):
