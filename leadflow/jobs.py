@@ -5,15 +5,18 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG, FunnelConfig
-from .operators import checks, estimates, reports
+from .operators import checks, estimates, history, reports
 from .operators.filling import fill_stage_actuals as _fill
-from .operators.planning import plan_stages
+from .operators.planning import plan_stages, several_plans
+from .operators.privacy import pseudonymised
 from .operators.responses import (
     merge_latest_responses as _merge,
     pick_latest_responses as _pick,
@@ -378,14 +381,16 @@ def funnel_changes_audit(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     from .plans.audit import funnel_changes_audit as audit
 
     state = FunnelState.load(spark, folder)
-    return audit(state.funnel, runs.refresh(FunnelInputs.load(spark, folder), state, cfg))
+    new = _publish(spark, runs.refresh(FunnelInputs.load(spark, folder), state, cfg), "funnel_changes_audit", "funnel")
+    return audit(state.funnel, new)
 
 
 def worklist_diff(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     from .plans.audit import worklist_diff as diff
 
     state = FunnelState.load(spark, folder)
-    return diff(state.funnel, runs.refresh(FunnelInputs.load(spark, folder), state, cfg))
+    new = _publish(spark, runs.refresh(FunnelInputs.load(spark, folder), state, cfg), "worklist_diff", "funnel")
+    return diff(state.funnel, new)
 
 
 # ---- streaming ----------------------------------------------------------------
@@ -445,3 +450,56 @@ def backfill_daily_runs(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 
 def salesperson_punctuality(spark, folder):
     return reports.salesperson_punctuality(_t(spark, folder, "funnel"))
+
+
+# ---- history, run preparation and copies ---------------------------------------
+
+LAST_FULL_DAY = dt.date(2024, 9, 29)  # of the saved funnel
+
+
+def lead_state_history(spark, folder):
+    return history.lead_state_history(_t(spark, folder, "latest_versions"))
+
+
+def outdated_stage_answers(spark, folder):
+    return history.outdated_stage_answers(_t(spark, folder, "funnel"), pick_latest_responses(spark, folder))
+
+
+def backlog_history(spark, folder, last_day: dt.date = LAST_FULL_DAY):
+    return history.backlog_history(_t(spark, folder, "funnel"), last_day)
+
+
+def step_throughput(spark, folder):
+    return history.step_throughput(_t(spark, folder, "run_log"), _t(spark, folder, "run_writes"))
+
+
+def run_blocking_leads(spark, folder, out: str | None = None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Lead ids whose several plans would stop the next run.
+
+    Below ``out``, by default a fresh folder, their leads go to ``blocked/leads.parquet``
+    for correction and all others to ``input/leads.parquet`` for the run.
+    """
+    out = out or job_folder(spark, "run_blocking_leads")
+    leads = _t(spark, folder, "leads")
+    funnel = runs.ingest(FunnelInputs.load(spark, folder), FunnelState.load(spark, folder), cfg).funnel
+    listed = several_plans(funnel, _t(spark, folder, "holidays"), cfg)
+    write_table(listed, table_path(out, "several_plans"))
+    listed = spark.read.schema(listed.schema).parquet(table_path(out, "several_plans"))
+    write_table(leads.join(listed, "lead_id", "left_semi"), table_path(f"{out}/blocked", "leads"))
+    write_table(leads.join(listed, "lead_id", "left_anti"), table_path(f"{out}/input", "leads"))
+    return listed
+
+
+def analytics_copy(spark, folder, secret: bytes | None = None, out: str | None = None):
+    """Write the funnel and both answer logs without personal data; returns the funnel copy.
+
+    The same ``secret`` gives the same keys in a later run. Without one, a random secret
+    is used and forgotten, so that the copies can be joined only with each other.
+    """
+    secret, out = secret or secrets.token_bytes(32), out or job_folder(spark, "analytics_copy")
+    copies = {}
+    for name in ("responses", "stage2_responses", "funnel"):
+        copy = pseudonymised(_t(spark, folder, name), secret)
+        write_table(copy, table_path(out, name))
+        copies[name] = spark.read.schema(copy.schema).parquet(table_path(out, name))
+    return copies["funnel"]

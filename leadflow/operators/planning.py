@@ -134,14 +134,8 @@ def pooled_plan_days(keyed: DataFrame, holidays: DataFrame, stages, cfg: FunnelC
         is3 = (F.col("stage") == 3) & F.col("q3")
         aggs += [F.sum(is3.cast("int")).alias("_q3_rows"), F.max(F.when(is3, F.col("q3_minutes"))).alias("_q3_minutes")]
     if 4 in stages:
-        t = F.when((F.col("stage") == 4) & has_days, F.col("lead_type"))
-        yields = (F.col("stage") == 4) & has_days
-        aggs.append(
-            (
-                (F.min(t) != F.max(t))
-                | ((F.max((yields & F.col("lead_type").isNull()).cast("int")) + F.max((yields & F.col("lead_type").isNotNull()).cast("int"))) == 2)
-            ).alias("_d4_conflict")
-        )
+        # lead types for which the id's rows yield days, NULL being one
+        aggs.append(F.size(F.collect_set(F.when((F.col("stage") == 4) & has_days, F.struct("lead_type")))).alias("_d4_types"))
     per_id = cand.groupBy("lead_id").agg(*aggs)
     if not nth_stages:
         return per_id
@@ -192,7 +186,7 @@ def plan_keyed(keyed: DataFrame, holidays: DataFrame, stages=(1, 2, 3, 4), cfg:
         new[4] = F.when(
             planned(4).isNull() & F.col("_d4").isNotNull(),
             F.when(
-                _true(F.col("_d4_conflict")),
+                F.col("_d4_types") > 1,
                 F.raise_error(F.concat(F.lit("stage-4 plans of several lead types for lead "), F.col("lead_id"))),
             ).otherwise(stage4_value(F.col("_d4"), cfg)),
         ).otherwise(planned(4))
@@ -200,3 +194,14 @@ def plan_keyed(keyed: DataFrame, holidays: DataFrame, stages=(1, 2, 3, 4), cfg:
     return j.select(
         *[new[int(c[5])].cast("timestamp_ntz").alias(c) if c.endswith("planned_at") and int(c[5]) in new else F.col(c) for c in FUNNEL_COLUMNS]
     )
+
+
+def several_plans(funnel: DataFrame, holidays: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(lead_id, stage, plans): the ids on which planning stage 3 or 4 would stop, with the number of their plans."""
+    keyed = funnel.where(F.col("lead_id").isNotNull()).select(*FUNNEL_COLUMNS)
+    per_id = pooled_plan_days(keyed, holidays, (3, 4), cfg)
+    plans = F.array(
+        F.struct(F.lit(3).alias("stage"), F.when(F.col("_d3").isNotNull(), F.col("_q3_rows")).cast("long").alias("plans")),
+        F.struct(F.lit(4).alias("stage"), F.when(F.col("_d4").isNotNull(), F.col("_d4_types")).cast("long").alias("plans")),
+    )
+    return per_id.select("lead_id", F.inline(plans)).where("plans > 1")

@@ -66,6 +66,9 @@ HOLIDAYS = _struct([("holiday", T.DateType())])
 PARTNERS = _struct([("company", S)])
 RUN_LOG = _struct([("job_id", S), ("step", S), ("start_time", TS), ("end_time", TS)])
 
+LATEST_VERSIONS = _struct([*[(f.name, f.dataType) for f in LATEST], ("run_id", T.LongType()), ("stored_at", TS)])
+RUN_WRITES = _struct([("job_id", S), ("table_name", S), ("run_id", T.LongType()), ("rows_written", T.LongType())])
+
 WORKLIST_COLUMNS = (
     "lead_id",
     "company",
@@ -100,6 +103,8 @@ TABLE_SCHEMAS = {
     "partner_leads": LEADS,
     "funnel": FUNNEL,
     "latest_responses": LATEST,
+    "latest_versions": LATEST_VERSIONS,
     "run_log": RUN_LOG,
+    "run_writes": RUN_WRITES,
     "worklist": WORKLIST,
 }

@@ -19,6 +19,8 @@ TABLES = (
     "funnel",
     "latest_responses",
     "run_log",
+    "run_writes",
+    "latest_versions",
 )
 
 

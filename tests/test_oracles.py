@@ -25,8 +25,9 @@ def test_matches_reference(spark, request, name, folder_fixture):
     except Exception as e:
         expected_error = e
     if expected_error is not None:
-        # Both engines must refuse the input (a multiple-match plan).
-        with pytest.raises(Exception):
+        # Both engines must refuse the input, and for the same reason: a plan with several matches.
+        assert "several" in str(expected_error).lower() or "more than one row" in str(expected_error).lower(), expected_error
+        with pytest.raises(Exception, match="several stage-3 plans|stage-4 plans of several"):
             _job(name)(spark, folder).collect()
         return
     assert diff(_job(name)(spark, folder), folder, sql, ordered=name in ORDERED) == ""
