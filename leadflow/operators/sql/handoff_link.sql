@@ -1,14 +1 @@
-SELECT lead_id, created_at, CASE WHEN lead_type IN ('NBD-CRR-IN', 'NBD-CRR-OUT') AND stage3_status IS NOT NULL AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL
-          THEN 'https://forms.example.com/handoff-short?prefill=1' || '&lead_id=' || coalesce(lead_id, '') || '&company=' || coalesce(company, '') || '&contact_name=' || coalesce(contact_name, '') || '&product=' || coalesce(product, '') || '&description=' || coalesce(description, '') || '&phone=' || coalesce(phone, '') || '&email=' || coalesce(email, '') || '&region=' || coalesce(region, '') || '&lead_type=' || coalesce(lead_type, '') || '&source=' || coalesce(source, '') || '&coordinator=' || coalesce(coordinator, '') || '&salesperson=' || coalesce(salesperson, '')
-     WHEN lead_type IN ('NBD-IN', 'NBD-OUT') AND stage3_status IS NOT NULL AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL
-          THEN 'https://forms.example.com/handoff-full?prefill=1' || '&lead_id=' || coalesce(lead_id, '') || '&company=' || coalesce(company, '') || '&contact_name=' || coalesce(contact_name, '') || '&product=' || coalesce(product, '') || '&description=' || coalesce(description, '') || '&phone=' || coalesce(phone, '') || '&email=' || coalesce(email, '') || '&region=' || coalesce(region, '') || '&lead_type=' || coalesce(lead_type, '') || '&source=' || coalesce(source, '') || '&coordinator=' || coalesce(coordinator, '') || '&salesperson=' || coalesce(salesperson, '') || '&industry=' || coalesce(industry, '') || '&customer_type=' || coalesce(customer_type, '')
-     WHEN lead_type = 'CRR-NG' AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL
-          THEN 'https://forms.example.com/handoff-entry?prefill=1' || '&lead_id=' || coalesce(lead_id, '') || '&company=' || coalesce(company, '') || '&contact_name=' || coalesce(contact_name, '') || '&product=' || coalesce(product, '') || '&description=' || coalesce(description, '') || '&phone=' || coalesce(phone, '') || '&email=' || coalesce(email, '') || '&region=' || coalesce(region, '') || '&lead_type=' || 'NBD-CRR-IN' || '&source=' || coalesce(source, '') || '&coordinator=' || coalesce(coordinator, '') || '&salesperson=' || coalesce(salesperson, '')
-     ELSE '' END AS handoff_link FROM funnel WHERE lead_id IS NOT NULL AND (
-      (lead_type IN ('NBD-IN', 'NBD-OUT') AND (stage1_planned_at IS NOT NULL AND stage1_actual_at IS NULL AND stage2_planned_at IS NULL AND stage3_planned_at IS NULL AND stage4_planned_at IS NULL))
-   OR (lead_type IN ('NBD-IN', 'NBD-OUT') AND (stage1_actual_at IS NOT NULL AND stage2_planned_at IS NOT NULL AND stage2_actual_at IS NULL AND stage3_planned_at IS NULL AND stage4_planned_at IS NULL))
-   OR (lead_type IN ('NBD-IN', 'NBD-OUT') AND (stage1_planned_at IS NOT NULL AND stage2_planned_at IS NOT NULL AND stage2_actual_at IS NOT NULL AND stage3_planned_at IS NOT NULL AND stage3_actual_at IS NULL))
-   OR (lead_type IN ('NBD-IN', 'NBD-OUT') AND (stage1_planned_at IS NOT NULL AND stage2_planned_at IS NOT NULL AND stage3_actual_at IS NOT NULL AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL))
-   OR (lead_type IN ('NBD-CRR-IN', 'NBD-CRR-OUT') AND (stage1_planned_at IS NULL AND stage2_planned_at IS NULL AND stage3_planned_at IS NOT NULL AND stage3_actual_at IS NULL))
-   OR (lead_type IN ('NBD-IN', 'NBD-OUT', 'NBD-CRR-IN', 'NBD-CRR-OUT') AND (stage1_planned_at IS NULL AND stage2_planned_at IS NULL AND stage3_actual_at IS NOT NULL AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL))
-   OR (lead_type = 'CRR-NG' AND (stage1_planned_at IS NULL AND stage2_planned_at IS NULL AND stage3_planned_at IS NULL AND stage4_planned_at IS NOT NULL AND stage4_actual_at IS NULL)))
+SELECT lead_id, created_at, handoff_link FROM open_tasks

@@ -14,5 +14,14 @@ SQL_DIRS = (Path(__file__).parent / "operators" / "sql", Path(__file__).parent /
 
 def oracle_queries() -> dict[str, str]:
     """Statement text per job name. A streaming job's statement is its final result
-    when the input arrives as one batch."""
-    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
+    when the input arrives as one batch.
+
+    A statement may read the statements in ``shared`` by name, like tables.
+    """
+    shared = {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("shared/*.sql"))}
+    found = {}
+    for path in (p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))):
+        sql = path.read_text()
+        used = [f"{name} AS (\n{text})" for name, text in shared.items() if f"FROM {name}" in sql]
+        found[path.stem] = f"WITH {', '.join(used)}\n{sql}" if used else sql
+    return found
