@@ -13,14 +13,14 @@ from ..functions.workdays import next_working_days, nth_within, working_calendar
 from ..sources.schemas import LEAD_COLUMNS
 from .planning import stage_anchor
 from .responses import pick_latest_responses
-from .routing import KEY, partner_names
+from .routing import KEY, distinct_leads, partner_names, row_digest
 from .status import COVERED_MASKS
 
 
 def duplicate_lead_report(leads: DataFrame) -> DataFrame:
     """Capture keys held by several lead rows, and how many distinct versions they have."""
     keyed = leads.where(F.col("lead_id").isNotNull() & F.col("created_at").isNotNull())
-    versions = keyed.groupBy(*LEAD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = keyed.groupBy(*KEY, row_digest(LEAD_COLUMNS)).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(*KEY)
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -85,9 +85,9 @@ def near_partner_names(leads: DataFrame, partners: DataFrame) -> DataFrame:
 
 def unrouted_lead_types(leads: DataFrame) -> DataFrame:
     """Distinct lead rows per lead type that matches no track (NULL included)."""
-    rows = leads.select(*LEAD_COLUMNS).distinct()
+    untracked = leads.where(~F.coalesce(F.col("lead_type").isin(*TRACK_TYPES), F.lit(False)))
     return (
-        rows.where(~F.coalesce(F.col("lead_type").isin(*TRACK_TYPES), F.lit(False)))
+        distinct_leads(untracked, "lead_type")
         .groupBy("lead_type")
         .agg(F.count(F.lit(1)).alias("leads"))
     )
@@ -134,13 +134,13 @@ def leads_in_both_tables(partner_leads: DataFrame, funnel: DataFrame) -> DataFra
 def input_integrity_report(leads: DataFrame, responses: DataFrame, stage2_responses: DataFrame) -> DataFrame:
     """Input rows the run drops, ignores or would insert again, per table and check.
 
-    Each table is grouped by all its columns once; the counts of every check come
-    from that grouped table in one pass, so repeated rows are counted exactly.
+    Each table is grouped once by the digest of its rows and by the checks that a row
+    fails; all counts come from that grouped table, so repeated rows are counted exactly.
     """
 
     def report(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        sums = [F.sum(F.when(cond, F.col("_n")).otherwise(0)).alias(name) for name, cond in checks]
+        grouped = df.groupBy(row_digest(df.columns).alias("_row"), *[cond.alias(name) for name, cond in checks]).agg(F.count(F.lit(1)).alias("_n"))
+        sums = [F.sum(F.when(F.col(name), F.col("_n")).otherwise(0)).alias(name) for name, _ in checks]
         sums.append(F.sum(F.col("_n") - 1).alias("repeated_row"))
         names = [n for n, _ in checks] + ["repeated_row"]
         totals = grouped.agg(*sums)

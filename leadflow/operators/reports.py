@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, LOST, QUALIFIED, TRACK_STAGES, FunnelConfig
 from ..functions.timeutil import hours_between, month_start, whole_hours_between, whole_seconds_between
 from ..functions.tracks import actual, planned, status, track
-from ..sources.schemas import LEAD_COLUMNS
-from .routing import partner_names
+from .routing import distinct_leads, partner_names
 from .worklist import build_worklist
 
 
@@ -65,8 +64,7 @@ def cohort_conversion(funnel: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) ->
 def monthly_lead_intake(leads: DataFrame) -> DataFrame:
     """Distinct captured lead rows per capture month, lead type and region."""
     return (
-        leads.select(*LEAD_COLUMNS)
-        .distinct()
+        distinct_leads(leads, "created_at", "lead_type", "region")
         .groupBy(month_start(F.col("created_at")).alias("month"), "lead_type", "region")
         .agg(F.count(F.lit(1)).alias("leads"))
     )
@@ -75,7 +73,7 @@ def monthly_lead_intake(leads: DataFrame) -> DataFrame:
 def partner_lead_summary(leads: DataFrame, partners: DataFrame) -> DataFrame:
     """Distinct lead rows per capture month and route: partner, funnel or none."""
     names = partner_names(partners).withColumn("_partner", F.lit(True))
-    rows = leads.select(*LEAD_COLUMNS).distinct().join(names, "company", "left")
+    rows = distinct_leads(leads, "created_at", "company").join(names, "company", "left")
     routable = F.col("created_at").isNotNull() & F.col("company").isNotNull()
     route = (
         F.when(routable & F.col("_partner").isNotNull(), F.lit("partner"))

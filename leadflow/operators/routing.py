@@ -10,7 +10,9 @@ arriving together both enter, while a later correction of a stored pair does not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import FUNNEL, LEAD_COLUMNS, LEADS
@@ -26,6 +28,21 @@ def routable(leads: DataFrame) -> DataFrame:
     return leads.where(F.col("created_at").isNotNull() & F.col("company").isNotNull()).select(*LEAD_COLUMNS)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row: equal for rows that agree in all ``columns``, NULLs included.
+
+    Counting distinct rows by it keeps long texts out of the shuffle. Each value goes
+    in with its length, so that no two different rows give the same string.
+    """
+    text = [F.col(c).cast("string") for c in columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]), 256)
+
+
+def distinct_leads(leads: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the distinct whole lead rows."""
+    return leads.select(row_digest(LEAD_COLUMNS).alias("_row"), *columns).distinct().select(*columns)
+
+
 def split_by_partner(leads: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(partner rows, non-partner rows) of the routable leads, by exact company name.
 
@@ -41,27 +58,17 @@ def split_by_partner(leads: DataFrame, partners: DataFrame) -> tuple[DataFrame,
     )
 
 
-def unseen_distinct_parts(rows: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(keyed, NULL-id) distinct ``rows`` whose (lead_id, created_at) pair the target does not hold.
+def unseen_distinct(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """Distinct ``rows`` whose (lead_id, created_at) pair the target does not hold.
 
-    NULL-id rows cannot match, so they skip the anti join. The anti join partitions
-    by the pair, and the following de-duplication over all columns reuses that
-    partitioning instead of shuffling the wide rows again.
+    The anti join partitions by the pair, and the following de-duplication over all
+    columns reuses that partitioning instead of shuffling the wide rows again.
     """
-    keys = target.where(F.col("lead_id").isNotNull() & F.col("created_at").isNotNull()).select(*KEY).distinct()
-    with_id = rows.where(F.col("lead_id").isNotNull()).join(keys, KEY, "left_anti").select(*LEAD_COLUMNS).distinct()
-    no_id = rows.where(F.col("lead_id").isNull()).distinct()
-    return with_id, no_id
+    return rows.join(_stored_keys(target), KEY, "left_anti").select(*LEAD_COLUMNS).distinct()
 
 
-def unseen_distinct(rows: DataFrame, target: DataFrame) -> DataFrame:
-    with_id, no_id = unseen_distinct_parts(rows, target)
-    return with_id.unionByName(no_id)
-
-
-def new_partner_leads(leads: DataFrame, partner_leads: DataFrame, partners: DataFrame) -> DataFrame:
-    partner_rows, _ = split_by_partner(leads, partners)
-    return unseen_distinct(partner_rows, partner_leads)
+def _stored_keys(target: DataFrame) -> DataFrame:
+    return target.where(F.col("lead_id").isNotNull() & F.col("created_at").isNotNull()).select(*KEY).distinct()
 
 
 def new_funnel_leads(leads: DataFrame, funnel: DataFrame, partners: DataFrame) -> DataFrame:
@@ -71,8 +78,12 @@ def new_funnel_leads(leads: DataFrame, funnel: DataFrame, partners: DataFrame) -
 
 def route_partner_leads(leads: DataFrame, partner_leads: DataFrame, partners: DataFrame) -> DataFrame:
     """Prior partner_leads rows unchanged, plus the new partner leads."""
-    new = new_partner_leads(leads, partner_leads, partners)
-    return partner_leads.select(*LEAD_COLUMNS).unionByName(new).to(LEADS)
+    partner_rows, _ = split_by_partner(leads, partners)
+    return with_new_partner_leads(partner_leads, unseen_distinct(partner_rows, partner_leads))
+
+
+def with_new_partner_leads(partner_leads: DataFrame, new: DataFrame) -> DataFrame:
+    return partner_leads.select(*LEAD_COLUMNS).unionByName(new.select(*LEAD_COLUMNS)).to(LEADS)
 
 
 def as_funnel_rows(leads: DataFrame) -> DataFrame:
@@ -89,7 +100,10 @@ def route_funnel_leads(leads: DataFrame, funnel: DataFrame, partners: DataFrame)
 
 
 def new_leads_since_state(leads: DataFrame, partners: DataFrame, partner_leads: DataFrame, funnel: DataFrame) -> DataFrame:
-    """The rows the next run will route, with their target table."""
-    p = new_partner_leads(leads, partner_leads, partners).withColumn("target", F.lit("partner_leads"))
-    f = new_funnel_leads(leads, funnel, partners).withColumn("target", F.lit("funnel"))
-    return p.unionByName(f)
+    """The rows the next run will route, with their target table, in one pass over the leads."""
+    names = partner_names(partners).withColumn("_partner", F.lit(True))
+    target = F.when(F.col("_partner"), F.lit("partner_leads")).otherwise(F.lit("funnel"))
+    rows = routable(leads).join(names, "company", "left").select(*LEAD_COLUMNS, target.alias("target"))
+    stored = _stored_keys(partner_leads).withColumn("target", F.lit("partner_leads"))
+    stored = stored.unionByName(_stored_keys(funnel).withColumn("target", F.lit("funnel")))
+    return rows.join(stored, [*KEY, "target"], "left_anti").select(*LEAD_COLUMNS, "target").distinct()

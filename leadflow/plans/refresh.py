@@ -24,7 +24,7 @@ from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..operators.filling import fill_keyed
 from ..operators.planning import plan_keyed
 from ..operators.responses import merge_latest_responses, pick_latest_responses, pivot_stage_responses
-from ..operators.routing import as_funnel_rows, route_partner_leads, split_by_partner, unseen_distinct_parts
+from ..operators.routing import as_funnel_rows, new_leads_since_state, with_new_partner_leads
 from ..operators.status import resolve_final_status
 from ..operators.worklist import build_worklist
 from ..sources.schemas import FUNNEL, FUNNEL_COLUMNS
@@ -49,20 +49,26 @@ def merged_latest(inputs: FunnelInputs, state: FunnelState) -> DataFrame:
     return merge_latest_responses(state.latest_responses, candidates)
 
 
-def ingest(inputs: FunnelInputs, state: FunnelState, cfg: FunnelConfig = DEFAULT_CONFIG, latest: DataFrame | None = None) -> IngestResult:
-    """Route, merge and fill. ``latest`` may be the already materialised merge.
+def routed(inputs: FunnelInputs, state: FunnelState) -> DataFrame:
+    return new_leads_since_state(inputs.leads, inputs.partners, state.partner_leads, state.funnel)
 
-    Keyed and NULL-id rows are kept apart from the start, so the routing of new
-    leads is planned once per part and NULL-id rows never enter an id join.
+
+def ingest(
+    inputs: FunnelInputs, state: FunnelState, cfg: FunnelConfig = DEFAULT_CONFIG, latest: DataFrame | None = None, new: DataFrame | None = None
+) -> IngestResult:
+    """Route, merge and fill. ``latest`` and ``new`` may be the written merge and the written new leads.
+
+    Keyed and NULL-id rows are kept apart, so NULL-id rows never enter an id join.
     """
-    partner_leads = route_partner_leads(inputs.leads, state.partner_leads, inputs.partners)
-    _, other_rows = split_by_partner(inputs.leads, inputs.partners)
-    new_keyed, new_unkeyed = unseen_distinct_parts(other_rows, state.funnel)
-    prior = state.funnel.select(*FUNNEL_COLUMNS)
-    keyed = prior.where(F.col("lead_id").isNotNull()).unionByName(as_funnel_rows(new_keyed))
-    unkeyed = prior.where(F.col("lead_id").isNull()).unionByName(as_funnel_rows(new_unkeyed))
+    new = routed(inputs, state) if new is None else new
     latest = merged_latest(inputs, state) if latest is None else latest
-    return IngestResult(partner_leads, latest, fill_keyed(keyed, pivot_stage_responses(latest), cfg), unkeyed)
+    rows = state.funnel.select(*FUNNEL_COLUMNS).unionByName(as_funnel_rows(new.where(F.col("target") == "funnel")))
+    return IngestResult(
+        partner_leads=with_new_partner_leads(state.partner_leads, new.where(F.col("target") == "partner_leads")),
+        latest_responses=latest,
+        keyed=fill_keyed(rows.where(F.col("lead_id").isNotNull()), pivot_stage_responses(latest), cfg),
+        unkeyed=rows.where(F.col("lead_id").isNull()),
+    )
 
 
 def plan_keyed_rows(keyed: DataFrame, holidays: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -94,14 +100,19 @@ def _out(run: Run, name: str) -> str:
 
 
 def run_ingest(spark: SparkSession, inputs: FunnelInputs, state: FunnelState, run: Run, cfg: FunnelConfig = DEFAULT_CONFIG) -> FunnelState:
-    """Write partner_leads, latest_responses and the filled funnel of ``run``; return them read back."""
+    """Write partner_leads, latest_responses and the filled funnel of ``run``; return them read back.
+
+    The new leads are written first, so that one pass over the leads feeds both tables.
+    """
     from ..sources.tables import load_table
 
-    res = ingest(inputs, state, cfg)
-    write_table(res.partner_leads, _out(run, "partner_leads"))
-    write_table(res.latest_responses, _out(run, "latest_responses"))
+    new = routed(inputs, state)
+    write_table(new, _out(run, "_new_leads"))
+    write_table(merged_latest(inputs, state), _out(run, "latest_responses"))
     latest = load_table(spark, run.path, "latest_responses")
-    filled = ingest(inputs, state, cfg, latest=latest).funnel
+    res = ingest(inputs, state, cfg, latest=latest, new=spark.read.schema(new.schema).parquet(_out(run, "_new_leads")))
+    write_table(res.partner_leads, _out(run, "partner_leads"))
+    filled = res.funnel
     write_table(filled, _out(run, "_ingested_funnel"))
     return FunnelState(
         funnel=spark.read.schema(filled.schema).parquet(_out(run, "_ingested_funnel")),
