@@ -6,7 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadflow import jobs
-from leadflow.sources.tables import load_table
+from leadflow.operators.planning import several_plans
+from leadflow.plans.refresh import ingest
+from leadflow.sources.tables import FunnelInputs, FunnelState, load_table
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,23 @@ def test_the_run_finishes_without_them(spark, cleaned):
     assert jobs.worklist_diff(spark, cleaned).count() and jobs.funnel_changes_audit(spark, cleaned).count()
 
 
+def test_a_stream_over_all_rows_equals_one_run(spark, cleaned):
+    assert canon(jobs.stream_funnel_refresh(spark, cleaned).collect()) == canon(jobs.refresh_funnel(spark, cleaned).collect())
+
+
+def test_the_first_run_takes_every_lead(spark, cleaned, tmp_path):
+    inputs, none = FunnelInputs.load(spark, cleaned), FunnelState.empty(spark)
+    stops = several_plans(ingest(inputs, none).funnel, inputs.holidays)
+    for name in jobs.RUN_TABLES:
+        table = load_table(spark, cleaned, name)
+        (table.join(stops, "lead_id", "left_anti") if name == "leads" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = jobs.initial_load(spark, str(tmp_path))
+    leads, partners = load_table(spark, str(tmp_path), "leads"), load_table(spark, str(tmp_path), "partners")
+    want = leads.where("created_at is not null and company is not null").distinct().join(partners, "company", "left_anti")
+    assert canon(got.select("lead_id", "created_at", "phone").collect()) == canon(want.select("lead_id", "created_at", "phone").collect())
+    assert got.where("stage1_planned_at is not null").count() and got.where("stage4_actual_at is not null").count()
+
+
 def test_copies_join_like_the_originals(spark, small, tmp_path):
     secret = b"made up for this test"
     copy = jobs.analytics_copy(spark, small, secret, str(tmp_path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow import jobs
 from leadflow.operators.resolution import name_sound, near_duplicate_leads
-from leadflow.operators.scoring import ATTRIBUTES, qualification_propensity, training_answers
+from leadflow.operators.scoring import ATTRIBUTES, HISTORY, qualification_propensity, training_answers
 
 
 def test_groups_equal_all_pairs(spark, small):
@@ -67,7 +67,7 @@ def test_scores_equal_direct_computation(spark, medium):
     per = defaultdict(lambda: [0.0, 0])
     for r in train:
         base[r["step"]].append(r["y"])
-        for a in ATTRIBUTES:
+        for a in (*ATTRIBUTES, *HISTORY):
             if r[a] is not None:
                 per[(r["step"], a, str(r[a]))][0] += r["y"]
                 per[(r["step"], a, str(r[a]))][1] += 1
@@ -80,13 +80,39 @@ def test_scores_equal_direct_computation(spark, medium):
     got = qualification_propensity(funnel, latest, leads).where(F.col("score").isNotNull()).limit(200).collect()
     assert got
     attrs = {(r["lead_id"], r["created_at"]): r for r in funnel.collect()}
+    answers = {(r["lead_id"], r["step"]): r["status"] for r in latest.where("status is not null").collect()}
     for g in got:
-        row = attrs[(g["lead_id"], g["created_at"])]
+        row = attrs[(g["lead_id"], g["created_at"])].asDict()
+        for name, earlier in HISTORY.items():
+            known = answers.get((g["lead_id"], earlier)) if earlier < g["current_step"] else None
+            row[name] = known and known.strip(" ").lower()
         step = g["current_step"]
         z = logit(rate[step])
-        for a in ATTRIBUTES:
+        for a in (*ATTRIBUTES, *HISTORY):
             key = (step, a, None if row[a] is None else str(row[a]))
             if key in per:
                 q, n = per[key]
                 z += logit((q + 10 * rate[step]) / (n + 10)) - logit(rate[step])
         assert abs(g["score"] - 1 / (1 + math.exp(-z))) < 1e-9
+
+
+def test_earlier_answers_beat_the_base_rate_on_held_back_ones(spark):
+    from builders import CAPTURE, funnel_rows, latest_df, lead, leads_df
+
+    # made-up answers: who qualifies at the first step does so at the second in 9 of 10 cases, others in 2 of 10
+    leads, answers, tasks, held_back = [], [], [], {}
+    for i in range(400):
+        name, first = f"L{i:03d}", i % 2 == 0
+        second = i // 2 % 10 < (9 if first else 2)
+        leads.append(lead(lead_id=name))
+        answers.append((name, "LC1", CAPTURE, "Qualified" if first else "On Hold ", None))
+        if i < 200:
+            answers.append((name, "LC2", CAPTURE, "Qualified" if second else "Lost", None))
+        else:
+            held_back[name] = float(second)
+            tasks.append(dict(lead_id=name, created_at=CAPTURE, lead_type="NBD-IN", stage1_planned_at=CAPTURE, stage1_actual_at=CAPTURE, stage2_planned_at=CAPTURE))
+    got = qualification_propensity(funnel_rows(spark, *tasks), latest_df(spark, *answers), leads_df(spark, *leads)).collect()
+    assert {r["lead_id"] for r in got} == set(held_back) and {r["current_step"] for r in got} == {"LC2"}
+    error = sum((r["score"] - held_back[r["lead_id"]]) ** 2 for r in got) / len(got)
+    base = 0.55  # share of all answers to the second step
+    assert error < 0.7 * sum((base - y) ** 2 for y in held_back.values()) / len(held_back)

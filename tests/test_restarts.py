@@ -6,16 +6,16 @@ import sys
 from pathlib import Path
 
 import pytest
-from builders import funnel_rows
+from builders import empty_state, funnel_rows, holidays_df, lead, leads_df, partners_df
 from compare import canon
 from pyspark.errors import PySparkException
 
 from leadflow import jobs
 from leadflow.operators.reports import stage_punctuality
 from leadflow.sources.schemas import LATEST
-from leadflow.sources.store import HadoopFS
+from leadflow.sources.store import HadoopFS, StateStore
 from leadflow.sources.tables import load_table
-from leadflow.streaming.jobs import stream_latest_responses
+from leadflow.streaming.jobs import stream_funnel_refresh, stream_latest_responses
 
 ANOTHER_SESSION = """
 import sys
@@ -61,6 +61,20 @@ def test_an_older_answer_that_comes_late_replaces_nothing(spark, tmp_path):
     assert [r["status"] for r in got.collect()] == ["Qualified"]
 
 
+def test_an_older_answer_that_comes_late_leaves_the_stored_one(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    none = spark.createDataFrame([], LATEST)
+    none.select("lead_id", "responded_at", "status", "reason").write.parquet(f"{folder}/stage2_responses.parquet")
+    leads_df(spark, lead(lead_id="A")).write.parquet(f"{folder}/leads.parquet")
+    for day, status in ((9, "Qualified"), (1, "Lost")):
+        row = ("A", "LC1", dt.datetime(2024, 5, day), status, None)
+        spark.createDataFrame([row], LATEST).select("lead_id", "step", "responded_at", "status", "reason").write.mode("append").parquet(f"{folder}/responses.parquet")
+        got = stream_funnel_refresh(spark, folder, empty_state(spark), holidays_df(spark), partners_df(spark), out).collect()
+    assert [(r["lead_id"], r["stage1_status"]) for r in got] == [("A", "Qualified")]
+    store = StateStore(spark, out)
+    assert [r["status"] for r in store.state(store.latest()).latest_responses.collect()] == ["Qualified"]
+
+
 def test_several_plans_stop_the_job_whatever_is_read(spark, odd):
     with pytest.raises(PySparkException, match="several stage-3 plans"):
         jobs.plan_stage3(spark, odd).count()
