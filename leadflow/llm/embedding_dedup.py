@@ -25,6 +25,8 @@ from ..sources.scratch import Scratch
 from .tiles import join_sets, tiled, whole_tiles
 
 LEADING = (8, 24)  # coordinates summed before the bounds are checked
+TILE = 4096  # vectors per block of a dense cell
+AT_ONCE = 512  # vectors compared with a block at a time: at most AT_ONCE x TILE products in memory
 SLACK = 1e-9  # rounding of turned coordinates; closer calls are decided by the vectors themselves
 # Half of the eight neighbouring cells, so that two cells meet once.
 NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -108,8 +110,9 @@ def _links(points: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
         x, home, own = turned(df["vector"]), df["home"].to_numpy(), df["own"].to_numpy()
         i, j = df["i"].iat[0], df["j"].iat[0]
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        a, b = close_pairs(x[left], x[right], threshold)
-        a, b = left[a], right[b]
+        parts = [left[at : at + AT_ONCE] for at in range(0, len(left), AT_ONCE)]
+        found = [(part[a], right[b]) for part in parts for a, b in [close_pairs(x[part], x[right], threshold)]]
+        a, b = (np.concatenate([np.zeros(0, int), *side]) for side in zip(*found)) if found else (np.zeros(0, int),) * 2
         once = (home[a] | home[b]) & ((a < b) | (i != j))
         a, b = a[once], b[once]
         near = np.abs(np.einsum("ij,ij->i", x[a], x[b]) - threshold) <= SLACK
@@ -125,7 +128,7 @@ def _links(points: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
         some, point = links > 0, df["point"].to_numpy()
         return pd.DataFrame({"point": point[some], "links": links[some].astype(int), "root": point[label[some]]})
 
-    return tiled(offered, keys, F.col("point"), scratch).mapInPandas(compare, "point long, links long, root long")
+    return tiled(offered, keys, F.col("point"), scratch, TILE).mapInPandas(compare, "point long, links long, root long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, id_col: str = "vec_id", label_col: str = "label", vector_col: str = "embedding", threshold: float = 0.98) -> DataFrame:

@@ -19,18 +19,20 @@ TILE = 512
 ROWS_AT_ONCE = 100_000
 
 
-def tiled(rows: DataFrame, keys: Sequence[str], item: Column, scratch: Scratch) -> DataFrame:
+def tiled(rows: DataFrame, keys: Sequence[str], item: Column, scratch: Scratch, tile: int | None = None) -> DataFrame:
     """``rows`` with ``own``, ``i`` and ``j``, sorted by tile: (keys, i, j).
 
     ``own``, a row's block, is i or j; two rows of a group share the tile of their
     blocks, and those of one block meet in each tile of it. Rows alone in their group
-    are left out.
+    are left out. A group of n rows is sent out n / ``tile`` times, so larger tiles
+    shuffle less and take more memory.
     """
+    tile = tile or TILE
     sizes = scratch.save(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "group-sizes")
-    large = small_side(scratch.save(sizes.where(F.col("n") > TILE), "large-groups"))
+    large = small_side(scratch.save(sizes.where(F.col("n") > tile), "large-groups"))
     met = rows.join(sizes.select(*keys), list(keys), "left_semi").join(large, list(keys), "left")
     return (
-        met.withColumn("blocks", F.coalesce(F.ceil(F.col("n") / TILE), F.lit(1)).cast("int"))
+        met.withColumn("blocks", F.coalesce(F.ceil(F.col("n") / tile), F.lit(1)).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("i", F.least("own", "other"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from corpus import groups
 
-from leadflow.llm import tiles
+from leadflow.llm import embedding_dedup
 from leadflow.llm.embedding_dedup import close_pairs, near_duplicate_vectors
 from leadflow.llm.token_files import document_lengths, token_blocks
 
@@ -28,9 +28,10 @@ def plain(rows, threshold):
     return Counter((r[0], n[i], low[g], r[0] == low[g]) for i, (r, g) in enumerate(zip(rows, root)))
 
 
-@pytest.mark.parametrize("tile", [4, 512])
-def test_vectors_match_all_pairs(spark, monkeypatch, tile):
-    monkeypatch.setattr(tiles, "TILE", tile)
+@pytest.mark.parametrize("tile, at_once", [(4, 512), (40, 7), (4096, 512)])
+def test_vectors_match_all_pairs(spark, monkeypatch, tile, at_once):
+    monkeypatch.setattr(embedding_dedup, "TILE", tile)
+    monkeypatch.setattr(embedding_dedup, "AT_ONCE", at_once)
     r = np.random.default_rng(1)
     base = r.normal(size=(12, 40))
     vectors = [(base[r.integers(12)] + r.normal(size=40) * r.choice([0.02, 0.1, 0.14, 0.5])).tolist() for _ in range(300)]
