@@ -5,8 +5,8 @@ of their spread. Two vectors with cosine t or more are at most sqrt(2 - 2t) apar
 each coordinate too. So a grid over the first two coordinates, with cells of that
 width, holds all partners of a vector in its own cell and the eight around it. Within
 a tile the products of the leading coordinates are summed first. What the rest can
-still add is at most the product of the remaining lengths; vectors that can't reach
-the threshold with any other are dropped before the next coordinates.
+still add is at most the product of the remaining lengths; pairs that can't reach the
+threshold with it are dropped before the other coordinates.
 
 Equal vectors are compared once and counted as often as they come.
 """
@@ -24,7 +24,7 @@ from ..operators.components import connected_components
 from ..sources.scratch import Scratch
 from .tiles import join_sets, tiled, whole_tiles
 
-LEADING = (8, 24)  # coordinates summed before the bounds are checked
+LEADING = 16  # coordinates summed before the bound is checked
 TILE = 4096  # vectors per block of a dense cell
 AT_ONCE = 512  # vectors compared with a block at a time: at most AT_ONCE x TILE products in memory
 SLACK = 1e-9  # rounding of turned coordinates; closer calls are decided by the vectors themselves
@@ -59,18 +59,14 @@ def _principal(points: DataFrame) -> dict[int, np.ndarray]:
 
 def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``a`` and ``b``, unit vectors with their main coordinates first, with cosine ``threshold`` or more."""
-    rows, columns = np.arange(len(a)), np.arange(len(b))
-    total, start = np.zeros((len(a), len(b))), 0
-    for end in [*[d for d in LEADING if d < a.shape[1]], a.shape[1]]:
-        total += a[rows, start:end] @ b[columns, start:end].T
-        rest = np.outer(np.linalg.norm(a[rows, end:], axis=1), np.linalg.norm(b[columns, end:], axis=1))
-        able = total + rest >= threshold - SLACK
-        left, right = able.any(axis=1), able.any(axis=0)
-        rows, columns, total, start = rows[left], columns[right], total[np.ix_(left, right)], end
-        if not len(rows):
-            return rows, columns
-    i, j = np.nonzero(total >= threshold - SLACK)
-    return rows[i], columns[j]
+    need = threshold - SLACK
+    total = a[:, :LEADING] @ b[:, :LEADING].T
+    able = total + np.outer(np.linalg.norm(a[:, LEADING:], axis=1), np.linalg.norm(b[:, LEADING:], axis=1)) >= need
+    i, j = np.nonzero(able)
+    if len(i) > able.size / 16:  # among near copies most pairs go on, and whole products are faster
+        return np.nonzero(total + a[:, LEADING:] @ b[:, LEADING:].T >= need)
+    close = total[i, j] + np.einsum("ij,ij->i", a[i, LEADING:], b[j, LEADING:]) >= need
+    return i[close], j[close]
 
 
 def _links(points: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:

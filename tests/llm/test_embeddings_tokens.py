@@ -43,9 +43,11 @@ def test_vectors_match_all_pairs(spark, monkeypatch, tile, at_once):
     assert Counter(map(tuple, got.collect())) == plain(rows, 0.98)
 
 
-def test_bounds_drop_no_pair():
+@pytest.mark.parametrize("last", [1, 0.01, 1e-6])
+def test_bounds_drop_no_pair(last):
     r = np.random.default_rng(2)
-    x = r.normal(size=(200, 64)) * np.geomspace(1, 0.01, 64)
+    x = r.normal(size=(200, 64)) * np.geomspace(1, last, 64)
+    x[::3] = x[0] + 0.05 * x[::3]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     a, b = close_pairs(x, x, 0.9)
     assert set(zip(a, b)) == set(zip(*np.nonzero(x @ x.T >= 0.9)))
