@@ -1,12 +1,16 @@
 """Leads that would stop a run are set aside so that it finishes, and copies for analysts still join."""
 
+import datetime as dt
+
 import pytest
+from builders import funnel_rows
 from compare import canon
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadflow import jobs
 from leadflow.operators.planning import several_plans
+from leadflow.plans.audit import funnel_changes_audit
 from leadflow.plans.refresh import ingest
 from leadflow.sources.tables import FunnelInputs, FunnelState, load_table
 
@@ -55,6 +59,14 @@ def test_the_first_run_takes_every_lead(spark, cleaned, tmp_path):
     assert got.where("stage1_planned_at is not null").count() and got.where("stage4_actual_at is not null").count()
 
 
+def test_the_audit_lists_changed_cells_and_new_rows(spark):
+    day = dt.datetime(2024, 5, 1)
+    same, changed, twice = ({"lead_id": i, "created_at": day, "company": "Acme"} for i in "ABC")
+    old = funnel_rows(spark, same, changed, twice, twice, {"created_at": day})
+    new = funnel_rows(spark, same, changed | {"stage1_planned_at": day, "company": None}, twice, twice | {"company": "Other"}, {"lead_id": "D", "created_at": day}, {"created_at": day})
+    assert sorted(map(tuple, funnel_changes_audit(old, new).collect())) == [("B", day, "company"), ("B", day, "stage1_planned_at"), ("D", day, "new_row")]
+
+
 def test_copies_join_like_the_originals(spark, small, tmp_path):
     secret = b"made up for this test"
     copy = jobs.analytics_copy(spark, small, secret, str(tmp_path))
