@@ -34,8 +34,9 @@ def phone_key(phone: Column, home_country_code: str = HOME_COUNTRY_CODE) -> Colu
 
 
 def email_key(email: Column) -> Column:
-    e = F.lower(F.trim(email))
-    return F.when(e.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$"), e)
+    """The whole address in lower case, inner spaces included; NULL without text on both sides of an @."""
+    e = F.lower(F.btrim(email, F.lit(" \t\r\n")))
+    return F.when(F.size(F.filter(F.split(e, "@"), lambda part: part.rlike(r"\S"))) > 1, e)
 
 
 def name_sound(name: Column) -> Column:

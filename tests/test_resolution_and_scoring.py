@@ -55,9 +55,13 @@ def test_made_up_contacts(spark):
         lead(lead_id="F", phone="+44 555 010 2000", email="f@a.test", contact_name="Ann Lindqvist", company="Acme"),
         lead(lead_id="G", phone="12", email="not-an-email", contact_name="Ann Lindqvist", company="Acme"),
         lead(lead_id="H", phone="12", email="not-an-email", contact_name="Ann Lindqvist", company="Acme"),
+        lead(lead_id="I", phone=None, email="asha.da silva@c.test", contact_name="Asha da Silva", company="Acme"),
+        lead(lead_id="J", phone="555 010 2002", email=" Asha.da Silva@C.test", contact_name="Asha da Silva", company="Beta"),
+        lead(lead_id="K", phone=None, email="@c.test", contact_name="Asha da Silva", company="Acme"),
+        lead(lead_id="L", phone=None, email="@c.test", contact_name="Asha da Silva", company="Acme"),
     )
     got = {(r["group_id"], r["lead_id"]) for r in near_duplicate_leads(df).collect()}
-    assert got == {("A", "A"), ("A", "B"), ("A", "C")}
+    assert got == {("A", "A"), ("A", "B"), ("A", "C"), ("I", "I"), ("I", "J")}
 
 
 def test_scores_equal_direct_computation(spark, medium):
