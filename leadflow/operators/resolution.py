@@ -3,8 +3,10 @@
 Two ids are linked when they share a whole phone number or an email address and their
 contact names sound alike. A name and a company alone never link two leads: large
 companies employ several people of one name. Nor does a phone alone: colleagues share
-one. Groups are the connected components of the links. A key shared by many leads
-links each of them to the smallest, so no pairs of ids are ever produced.
+one. A lead without a name is linked by phone and email together, unless people of
+different names share both. Groups are the connected components of the links. A key
+shared by many leads links each of them to the smallest, so no pairs of ids are ever
+produced.
 """
 
 from __future__ import annotations
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 from ..sources.scratch import Scratch
 from .components import connected_components
 
-MIN_PHONE_DIGITS = 7  # shorter digit strings are extensions or junk, not phone numbers
+MIN_PHONE_DIGITS = 7  # shorter digit strings are extensions or junk and only count together with an email
 HOME_COUNTRY_CODE = "1"  # of numbers written without a country prefix
 
 
-def phone_key(phone: Column, home_country_code: str = HOME_COUNTRY_CODE) -> Column:
-    """All digits of the number, country code included; NULL for junk.
+def phone_key(phone: Column, home_country_code: str = HOME_COUNTRY_CODE, min_digits: int = MIN_PHONE_DIGITS) -> Column:
+    """All digits of the number, country code included; NULL for fewer than ``min_digits``.
 
     A leading ``+`` or ``00`` announces a country code; other numbers get the home one.
     """
@@ -30,7 +32,7 @@ def phone_key(phone: Column, home_country_code: str = HOME_COUNTRY_CODE) -> Colu
         .when(digits.startswith("00"), F.substring(digits, 3, 100))
         .otherwise(F.concat(F.lit(home_country_code), digits))
     )
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, whole)
+    return F.when(F.length(digits) >= min_digits, whole)
 
 
 def email_key(email: Column) -> Column:
@@ -46,20 +48,25 @@ def name_sound(name: Column) -> Column:
 
 
 def contact_keys(leads: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -> DataFrame:
-    """(lead_id, key) pairs; ids with a common key are the same contact. The key is a phone or email with the name's sound."""
-    sound = name_sound(F.col("contact_name"))
+    """(lead_id, sound, key): ids with a common key are the same contact if no two names under it sound different.
+
+    The key is a phone or email with the name's sound, or phone and email together.
+    """
+    sound, phone, email = name_sound(F.col("contact_name")), F.col("phone"), email_key(F.col("email"))
     keys = F.array(
-        F.concat(F.lit("phone:"), phone_key(F.col("phone"), home_country_code), F.lit("|"), sound),
-        F.concat(F.lit("email:"), email_key(F.col("email")), F.lit("|"), sound),
+        F.concat(F.lit("phone:"), phone_key(phone, home_country_code), F.lit("|"), sound),
+        F.concat(F.lit("email:"), email, F.lit("|"), sound),
+        F.concat(F.lit("both:"), phone_key(phone, home_country_code, min_digits=1), F.lit("|"), email),
     )
-    return leads.where(F.col("lead_id").isNotNull()).select("lead_id", F.explode(F.array_compact(keys)).alias("key"))
+    return leads.where(F.col("lead_id").isNotNull()).select("lead_id", sound.alias("sound"), F.explode(F.array_compact(keys)).alias("key"))
 
 
 def near_duplicate_leads(leads: DataFrame, home_country_code: str = HOME_COUNTRY_CODE) -> DataFrame:
     """Groups of two or more lead ids that are the same contact: group_id, lead_id, group_size."""
     scratch = Scratch(leads.sparkSession, "near-duplicate-leads")
     keys = scratch.save(contact_keys(leads, home_country_code), "contact-keys")
-    lowest = keys.groupBy("key").agg(F.min("lead_id").alias("lowest"), F.max("lead_id").alias("highest")).where("lowest < highest")
+    one_name = F.coalesce(F.min("sound") == F.max("sound"), F.lit(True)).alias("one_name")
+    lowest = keys.groupBy("key").agg(F.min("lead_id").alias("lowest"), F.max("lead_id").alias("highest"), one_name).where("lowest < highest and one_name")
     groups = connected_components(keys.join(lowest, "key").select("lead_id", "lowest"), scratch)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(F.col("component").alias("group_id"), F.col("node").alias("lead_id"), "group_size")

@@ -64,6 +64,29 @@ def test_made_up_contacts(spark):
     assert got == {("A", "A"), ("A", "B"), ("A", "C"), ("I", "I"), ("I", "J")}
 
 
+def test_leads_without_a_name_need_phone_and_email(spark):
+    from builders import lead, leads_df
+
+    # made-up contacts
+    df = leads_df(
+        spark,
+        lead(lead_id="A", phone="+1 555 010 2000", email="x@a.test", contact_name="Ann Lindqvist"),
+        lead(lead_id="B", phone="555 010 2000", email="X@a.test", contact_name=None),
+        lead(lead_id="C", phone="555 010 2000", email="c@a.test", contact_name=None),
+        lead(lead_id="D", phone="555 010 2001", email="x@a.test", contact_name=None),
+        # an extension counts together with an email
+        lead(lead_id="E", phone="12", email="y@a.test", contact_name=None),
+        lead(lead_id="F", phone="12", email="y@a.test", contact_name=" "),
+        lead(lead_id="G", phone="13", email="y@a.test", contact_name=None),
+        # colleagues with one switchboard and mailbox: whose lead the nameless one is can't be told
+        lead(lead_id="H", phone="555 010 2002", email="info@b.test", contact_name="Ann Lindqvist"),
+        lead(lead_id="I", phone="555 010 2002", email="info@b.test", contact_name="Bob Szabo"),
+        lead(lead_id="J", phone="555 010 2002", email="info@b.test", contact_name=None),
+    )
+    got = {(r["group_id"], r["lead_id"]) for r in near_duplicate_leads(df).collect()}
+    assert got == {("A", "A"), ("A", "B"), ("E", "E"), ("E", "F")}
+
+
 def test_scores_equal_direct_computation(spark, medium):
     funnel, latest, leads = (jobs._t(spark, medium, n) for n in ("funnel", "latest_responses", "leads"))
     train = training_answers(latest, leads).collect()
