@@ -14,6 +14,23 @@ from .spans import Kind, find_spans, joined
 LOCAL = r"[A-Za-z0-9._%+-]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"  # a number up to 255
 
+# Characters of an account number by country; in print they stand in groups of four.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _grouped_iban(length: int, countries: str) -> str:
+    """Pattern with at most one space between groups. The exact length keeps the next word out of the match."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+IBAN = "|".join([r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", *(_grouped_iban(n, c) for n, c in IBAN_LENGTHS.items())])
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -26,6 +43,7 @@ def _card(value: Column) -> Column:
 
 def _iban(value: Column) -> Column:
     """Modulo 97: country and check digits go to the end, letters count from A = 10, and the rest is 1."""
+    value = F.replace(value, F.lit(" "), F.lit(""))
     turned = F.concat(F.substring(value, 5, 40), F.substring(value, 1, 4))
     numbers = F.transform(F.split(turned, ""), lambda c: F.conv(c, 36, 10).cast("int"))
     return F.aggregate(numbers, F.lit(0), lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97) == 1
@@ -37,7 +55,7 @@ BASE_KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15), hint="+"),
 )
-MORE_KINDS = (Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", _iban),)
+MORE_KINDS = (Kind("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", _iban),)
 
 # Confidence in a confirmed span by itself, and words that add to it when they stand just before it.
 CONFIDENCE = {"email": 0.9, "ip": 0.5, "card": 0.8, "phone": 0.6, "iban": 0.9}
