@@ -1,9 +1,10 @@
 """Packing documents of similar length into training batches.
 
-Texts longer than ``max_length`` words are cut into pieces of that length. The counts
+Lengths are token counts, if a tokenizer has given them, or else words. Texts longer
+than ``max_length`` are cut into pieces of that length. The counts
 of all lengths, at most ``max_length`` numbers, go to the driver, where dynamic
 programming finds the bucket lengths with the least padding. Within a bucket every
-piece is padded to the bucket's length, and a batch holds as many pieces as the word
+piece is padded to the bucket's length, and a batch holds as many pieces as its
 budget allows. Running totals number the pieces of a bucket, however large it is.
 """
 
@@ -42,7 +43,7 @@ def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[
     return [int(lengths[e - 1]) for e in sorted(set(ends))]
 
 
-def pack(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", max_length: int = 2048, buckets: int = 16, batch_words: int = 65_536) -> DataFrame:
+def pack(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", tokens_col: str | None = None, max_length: int = 2048, buckets: int = 16, batch_words: int = 65_536) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``bucket_length`` and ``batch``.
 
     ``piece`` counts from 0 within the document and ``start`` is its first word, also
@@ -50,9 +51,14 @@ def pack(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", max
     ``batch_words`` words, padding included. Null and empty texts give one row of
     length 0 without bucket and batch. Repeated rows are packed as often as they come;
     rows without an id too. Other columns are ignored.
+
+    ``tokens_col`` names a column with the token count of each text. ``start`` and all
+    lengths and limits then count these tokens instead of words, which texts without
+    white space, such as Chinese or base64, need: they are a single word.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    sized = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("size"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"))
+    size = F.coalesce(F.col(tokens_col).cast("long"), F.lit(0)) if tokens_col else words(F.col(text_col))
+    sized = docs.select(F.col(id_col).alias("id"), size.alias("size"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"))
     last = F.greatest(F.lit(0), F.ceil(F.col("size") / max_length) - 1)
     pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
         "id",

@@ -113,6 +113,15 @@ def test_batches_hold_every_word_within_the_budget(spark, partitions):
     assert sum(len(rs) < 500 // b for (b, _), rs in batches.items()) <= 4  # only the last batch of a bucket isn't full
 
 
+def test_token_counts_replace_words(spark):
+    # made-up texts of one word each, with a count as a tokenizer would give it
+    docs = spark.createDataFrame([(1, "中" * 250, 250), (2, "QUJD" * 30, 90), (3, "", 0), (4, None, None)], "doc_id long, text string, tokens int")
+    got = pack(docs, tokens_col="tokens", max_length=100, buckets=2, batch_words=200).collect()
+    assert sorted((r["doc_id"], r["start"], r["length"]) for r in got) == [(1, 0, 100), (1, 100, 100), (1, 200, 50), (2, 0, 90), (3, 0, 0), (4, 0, 0)]
+    batches = Counter((r["bucket_length"], r["batch"]) for r in got if r["length"])
+    assert all(n * length <= 200 for (length, _), n in batches.items())
+
+
 def test_running_totals(spark, partitions):
     scratch = Scratch(spark, "totals")
     rows = scratch.save(spark.range(5000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), F.xxhash64("id").alias("k"), (F.col("id") % 7).alias("v")), "rows")
