@@ -14,6 +14,7 @@ from .pii import find_personal_data
 from .quality import learn_quality, with_quality
 from .secrets import find_secrets
 from .simhash import near_duplicates
+from .substring_dedup import without_repeated_passages
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -76,3 +77,9 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all vectors."""
     return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat in a passage elsewhere, and the digest of the others."""
+    left = without_repeated_passages(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
