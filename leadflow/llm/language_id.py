@@ -7,8 +7,8 @@ its words. The piece probabilities are learnt by expectation maximisation: expec
 piece counts over all segmentations of the training words, summed by Spark over all
 partitions, give the probabilities of the next round.
 
-Words are runs of letters in lower case. A run above ``LONGEST`` letters is scored in
-stretches of that length.
+Words are runs of letters in lower case, of any length. Probabilities of long ones are
+below the smallest double, so the forward pass takes out a factor every few letters.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from ..sources.scratch import Scratch
 from .batches import stretches
 
-LONGEST = 32
-UNKNOWN = 1e-8  # probability of a letter that no piece covers; 32 of them are still above the smallest double
+UNKNOWN = 1e-8  # probability of a letter that no piece covers
+RESCALED = 8  # letters between two factors; pieces have at most 16, and 24 unknown letters are still above the smallest double
+LETTERS_AT_ONCE = 600_000  # of words scored together, all counted as long as the longest
+LONGEST_LEARNT = 1000  # letters of a word in the fit; scoring has no limit
 CACHED_WORDS = 200_000  # per Python worker
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"  # marks the start of a word in the vocabulary
@@ -49,10 +51,19 @@ def words_of(text: str | None) -> list[str]:
         return []
     if not unicodedata.is_normalized("NFC", text):
         text = unicodedata.normalize("NFC", text)
-    out = LETTERS.findall(text.lower())
-    if any(len(w) > LONGEST for w in out):
-        out = [w[i : i + LONGEST] for w in out for i in range(0, len(w), LONGEST)]
-    return out
+    return LETTERS.findall(text.lower())
+
+
+def of_like_length(words: Sequence[str]) -> Iterator[np.ndarray]:
+    """Numbers of the words in groups of bounded size, shortest words first."""
+    length = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    order = np.argsort(length, kind="stable")
+    start = 0
+    while start < len(order):
+        cells = length[order[start:]] * np.arange(1, len(order) - start + 1)
+        end = start + max(1, int(np.searchsorted(cells, LETTERS_AT_ONCE, "right")))
+        yield order[start:end]
+        start = end
 
 
 class Pieces:
@@ -82,56 +93,80 @@ class Pieces:
         length = np.fromiter(map(len, marked), np.int64, len(marked))
         letters = np.zeros((len(marked), int(length.max())), np.int64)
         letters[np.arange(letters.shape[1]) < length[:, None]] = self.letter[np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")]
-        out = []
-        for start in range(letters.shape[1]):
-            word = np.flatnonzero(length > start)
-            node = np.zeros(len(word), np.int64)
-            for at in range(start, min(letters.shape[1], start + self.longest)):
-                key = node * self.width + letters[word, at]
-                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                known = self.keys[place] == key
-                word, node = word[known], self.next[place[known]]
-                if not len(word):
-                    break
-                piece = self.piece[node]
-                if (whole := piece >= 0).any():
-                    out.append((word[whole], start, at + 1, piece[whole]))
-        return length, out
-
-    def forward(self, length: np.ndarray, found: list, chance: np.ndarray) -> np.ndarray:
-        """Per word, position and language: the probability of all segmentations up to the position."""
+        word, start = np.nonzero(np.arange(letters.shape[1]) < length[:, None])
+        node, found = np.zeros(len(word), np.int64), []
+        for ahead in range(self.longest):  # from every letter of every word at once
+            inside = start + ahead < letters.shape[1]
+            word, start, node = word[inside], start[inside], node[inside]
+            key = node * self.width + letters[word, start + ahead]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[place] == key
+            word, start, node = word[known], start[known], self.next[place[known]]
+            whole = self.piece[node] >= 0
+            found.append((word[whole], start[whole], start[whole] + ahead + 1, self.piece[node[whole]]))
+        word, start, to, piece = map(np.concatenate, zip(*found))
+        order = np.argsort(start * (self.longest + 1) + to - start, kind="stable")
+        word, start, to, piece = word[order], start[order], to[order], piece[order]
+        ends = [*(np.flatnonzero((np.diff(start) != 0) | (np.diff(to) != 0)) + 1).tolist(), len(word)]
+        first, last = start.tolist(), to.tolist()
+        return length, [(word[a:b], first[a], last[a], piece[a:b]) for a, b in zip([0, *ends], ends) if a < b]
+
+    def forward(self, length: np.ndarray, found: list, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, position and language: the probability of all segmentations up to the position.
+
+        It is ``ahead`` at the position times the exponential of ``level`` at its stretch of
+        RESCALED letters.
+        """
         ahead = np.zeros((len(length), int(length.max()) + 1, chance.shape[1]))
+        level = np.zeros((len(length), ahead.shape[1] // RESCALED + 1, chance.shape[1]))
         ahead[:, 0] = 1
         places = iter([*found, (None, ahead.shape[1], 0, None)])
         place = next(places)
-        for start in range(ahead.shape[1] - 1):
+        for start in range(ahead.shape[1]):
+            if start and start % RESCALED == 0:
+                factor = ahead[:, start].copy()
+                ahead[:, start : start + self.longest] /= factor[:, None]
+                level[:, start // RESCALED] = level[:, start // RESCALED - 1] + np.log(factor)
+            if start + 1 == ahead.shape[1]:
+                break
             ahead[:, start + 1] += ahead[:, start] * UNKNOWN
             while place[1] == start:
                 word, _, to, piece = place
                 ahead[word, to] += ahead[word, start] * chance[piece]
                 place = next(places)
-        return ahead
+        return ahead, level
 
     def log_probability(self, words: Sequence[str], chance: np.ndarray) -> np.ndarray:
-        length, found = self.found(words)
-        return np.log(self.forward(length, found, chance)[np.arange(len(length)), length])
+        out = np.zeros((len(words), chance.shape[1]))
+        for some in of_like_length(words):
+            length, found = self.found([words[i] for i in some])
+            ahead, level = self.forward(length, found, chance)
+            rows = np.arange(len(length))
+            out[some] = np.log(ahead[rows, length]) + level[rows, length // RESCALED]
+        return out
 
     def expected(self, words: Sequence[str], counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece per language, over all segmentations; counts: per word and language."""
-        length, found = self.found(words)
-        ahead = self.forward(length, found, chance)
-        rows = np.arange(len(length))
-        behind = np.zeros_like(ahead)
-        behind[rows, length] = counts / ahead[rows, length]
         uses = np.zeros((self.count, chance.shape[1]))
-        places = list(found)
-        for start in reversed(range(ahead.shape[1] - 1)):
-            behind[:, start] += behind[:, start + 1] * UNKNOWN
-            while places and places[-1][1] == start:
-                word, _, to, piece = places.pop()
-                after = behind[word, to] * chance[piece]
-                behind[word, start] += after
-                np.add.at(uses, piece, ahead[word, start] * after)
+        for some in of_like_length(words):
+            length, found = self.found([words[i] for i in some])
+            ahead, level = self.forward(length, found, chance)
+            rows = np.arange(len(length))
+            behind = np.zeros_like(ahead)
+            behind[rows, length] = counts[some] / ahead[rows, length]
+
+            def raised(start: int, to: int, word: np.ndarray | slice = slice(None)) -> np.ndarray | float:
+                """Factor between the levels of two positions."""
+                a, b = start // RESCALED, to // RESCALED
+                return 1.0 if a == b else np.exp(level[word, a] - level[word, b])
+
+            for start in reversed(range(ahead.shape[1] - 1)):
+                behind[:, start] += behind[:, start + 1] * UNKNOWN * raised(start, start + 1)
+                while found and found[-1][1] == start:
+                    word, _, to, piece = found.pop()
+                    after = behind[word, to] * chance[piece] * raised(start, to, word)
+                    behind[word, start] += after
+                    np.add.at(uses, piece, ahead[word, start] * after)
         return uses
 
 
@@ -149,7 +184,7 @@ def _word_counts(sample: DataFrame, languages: list[str]) -> DataFrame:
         for batch in batches:
             total: Counter = Counter()
             for text, lang in zip(batch["text"], batch["lang"]):
-                total.update((w, number[lang]) for w in words_of(text))
+                total.update((w, number[lang]) for w in words_of(text) if len(w) <= LONGEST_LEARNT)
             if total:
                 yield pd.DataFrame([(w, k, n) for (w, k), n in total.items()], columns=["word", "k", "n"])
 
@@ -163,7 +198,7 @@ def learn_languages(texts: DataFrame, pieces: list[str], *, per_language: int =
     """Fit on ``texts`` (text, lang); rows with a NULL in either are left out.
 
     About ``per_language`` texts of each language are used, chosen by their hash, or
-    all where there are fewer.
+    all where there are fewer, without words above LONGEST_LEARNT letters.
     """
     spark = texts.sparkSession
     scratch = Scratch(spark, "language-id")
@@ -212,11 +247,10 @@ class WordScores:
         """Sum over the words of each text."""
         if len(self.number) > CACHED_WORDS:
             self.forget()
-        new = sorted(set().union(*words).difference(self.number), key=len)
+        new = list(set().union(*words).difference(self.number))
         if new:
-            parts = [self.tree.log_probability(new[i : i + 20_000], self.chance) for i in range(0, len(new), 20_000)]
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.scores = np.concatenate([self.scores, *parts])
+            self.scores = np.concatenate([self.scores, self.tree.log_probability(new, self.chance)])
         return np.array([self.scores[np.fromiter(map(self.number.__getitem__, w), np.int64, len(w))].sum(axis=0) for w in words])
 
 

@@ -6,8 +6,8 @@ each line's probability of being bad; weighted by length, these make the documen
 share of bad text, which a logistic curve turns into the score.
 
 Documents carry labels, lines don't, so in fitting all lines take their document's
-label. The fit runs on the features of a bounded sample of labelled documents; scoring
-reads every text in full.
+label. The fit runs on a bounded sample: so many labelled documents, and from longer ones
+so many lines in a row. Scoring reads every text in full.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from .batches import stretches
 
 SAMPLE = 6000
+LINES = 100  # of each sampled document
 PROSE_MARKS = ".,;:'\"()-?!¿¡«»„“”’‘–—"
 KINDS = 6  # lower-case and other letters, upper case, digits, white space, marks of prose, all else
 
@@ -171,27 +172,37 @@ def fit_quality(features: np.ndarray, length: np.ndarray, count: np.ndarray, goo
     return QualityModel(mean, spread, model.weights, model.moves, float(slope), float(offset))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
-    """Fit on about ``sample`` documents whose label is 0 or 1, chosen by the hash of their id."""
-    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_good"))
+def learn_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE, lines: int = LINES) -> QualityModel:
+    """Fit on about ``sample`` documents whose label is 0 or 1, chosen by the hash of their id.
+
+    Of a document with more than ``lines`` lines, that many in a row are used, from a place
+    that depends on its id. So the driver gets at most ``sample`` x ``lines`` lines'
+    features, some 75 MB. Documents labelled both 0 and 1 are left out.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
+    usable = known.agg(F.min(label_col).cast("int").alias("_good"), F.max(label_col).cast("int").alias("_most")).where("_good = _most").drop("_most")
     some = usable.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < 1_000_003 * sample / max(1, usable.count()))
-    chosen = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(some.dropDuplicates(["_id"])), "_id")  # about ``sample`` rows
+    chosen = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(some), "_id")  # about ``sample`` rows
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kinds = _kind_table()
         for batch in batches:
-            x, length, count = line_features(batch["_text"].tolist(), kinds)
-            ends = np.cumsum(count)
-            yield pd.DataFrame(
-                {
-                    "id": batch["_id"].astype(str),
-                    "good": batch["_good"],
-                    "lines": count,
-                    "x": [x[e - n : e].astype(np.float32).ravel() for e, n in zip(ends, count)],
-                    "length": [length[e - n : e] for e, n in zip(ends, count)],
-                }
-            )
-
+            for part in stretches(batch["_text"].tolist()):
+                texts = batch.iloc[part]
+                x, length, count = line_features(texts["_text"].tolist(), kinds)
+                used = np.minimum(count, lines)
+                start = np.cumsum(count) - count + texts["_place"].to_numpy() % (count - used + 1)
+                yield pd.DataFrame(
+                    {
+                        "id": texts["_id"].astype(str),
+                        "good": texts["_good"],
+                        "lines": used,
+                        "x": [x[s : s + n].astype(np.float32).ravel() for s, n in zip(start, used)],
+                        "length": [length[s : s + n] for s, n in zip(start, used)],
+                    }
+                )
+
+    chosen = chosen.withColumn("_place", F.pmod(F.xxhash64("_id"), F.lit(1_000_000_007)))
     rows = chosen.mapInPandas(features, "id string, good int, lines long, x array<float>, length array<double>").toPandas().sort_values("id")
     width = 1 + 3 * 9 + 2
     x = np.concatenate([np.zeros(0), *rows["x"]]).reshape(-1, width)

@@ -35,7 +35,7 @@ MORE_KINDS = (
     Kind("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("cloud_api_key", r"AIza[0-9A-Za-z_-]{35}"),
     Kind("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Kind("url_login", r"://[^/\s:@]{1,64}:[^/\s:@]{3,64}@"),
+    Kind("url_login", r"://[^/\s:@]++:[^/\s:@]{3,}+@"),
 )
 
 MOST_STRINGS = 64  # beyond this many possible strings, a part of a pattern demands nothing
@@ -140,7 +140,7 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = small_side(candidates(texts, "text", [k for k in kinds if k.name in indexed], scratch))
     searched = texts.withColumn("hash", _text_hash("text")).join(found, "hash", "left")
-    spans = find_spans(searched, "id", "text", kinds, lambda k: F.array_contains("kinds", k.name) if k.name in indexed else F.lit(True))
+    spans = find_spans(searched, "id", "text", kinds, lambda k: F.array_contains("kinds", k.name) if k.name in indexed else F.lit(True), scratch)
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end"))
     counts = [F.count_if(F.coalesce(F.col("kind") == i, F.lit(False))).alias(f"n_{k.name}") for i, k in enumerate(BASE_KINDS)]
     rows = spans.groupBy("row").agg(F.first("id").alias(id_col), *counts, F.array_sort(F.collect_list(span)).alias("all"))

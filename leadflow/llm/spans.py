@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.scratch import Scratch
+
 CONTEXT = 40  # characters before a match that are kept with it
 
 
@@ -33,12 +35,14 @@ def _matches(text: Column, kind: Kind, wanted: Column) -> Column:
     return F.when(wanted, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
 
 
-def find_spans(docs: DataFrame, id_col: str, text_col: str, kinds: Sequence[Kind], wanted: Callable[[Kind], Column] | None = None) -> DataFrame:
+def find_spans(docs: DataFrame, id_col: str, text_col: str, kinds: Sequence[Kind], wanted: Callable[[Kind], Column] | None = None, scratch: Scratch | None = None) -> DataFrame:
     """(row, id, kind, start, end, value, before): one row per valid match, or one of NULLs for a text without any.
 
     ``kind`` is the place in ``kinds``; ``start`` and ``end`` count characters, end
     exclusive; ``before`` is the text just ahead of the match. ``row`` tells documents
-    apart, whatever their ids. ``wanted`` may limit a kind to some texts.
+    apart, whatever their ids. ``wanted`` may limit a kind to some texts. Give ``scratch``
+    where ``docs`` comes from a shuffle: the matches are then saved with their row numbers,
+    which a repeated task could not give again.
     """
     text = F.col("text")
     always = F.lit(True)
@@ -51,7 +55,8 @@ def find_spans(docs: DataFrame, id_col: str, text_col: str, kinds: Sequence[Kind
         each = F.zip_with(gaps, F.col(f"m{i}"), lambda gap, value: F.struct(F.lit(i).alias("kind"), F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(CONTEXT)).alias("before")))
         return F.coalesce(F.when(some, each), F.array().cast("array<struct<kind:int,gap:int,value:string,before:string>>"))
 
-    rows = found.select(F.monotonically_increasing_id().alias("row"), "id", F.concat(*[parts(i, k) for i, k in enumerate(kinds)]).alias("parts"))
+    numbered = found.select(F.monotonically_increasing_id().alias("row"), "id", F.concat(*[parts(i, k) for i, k in enumerate(kinds)]).alias("parts"))
+    rows = scratch.save(numbered, "matches") if scratch else numbered
     each = rows.select("row", "id", F.posexplode_outer("parts").alias("at", "part")).select("row", "id", "at", "part.*").repartition("row")
     order = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("gap") + F.length("value")).over(order.rowsBetween(Window.unboundedPreceding, 0))

@@ -48,6 +48,31 @@ def test_expected_pieces_over_all_segmentations(chance):
     assert np.allclose(Pieces(PIECES).expected(words, counts, chance), want[:-1])
 
 
+def test_long_words_are_scored_whole(chance):
+    """200 letters have more segmentations than can be listed, so they are summed letter by letter in logarithms."""
+    r = np.random.default_rng(4)
+    words = ["".join(r.choice(list("abcx"), n)) for n in (7, 8, 9, 31, 200, 200, 1000)] + ["x" * 300]
+    for word, got in zip(words, Pieces(PIECES).log_probability(words, chance)):
+        marked = "▁" + word
+        total = np.full((len(marked) + 1, 2), -np.inf)
+        total[0] = 0
+        for end in range(1, len(marked) + 1):
+            ways = [total[end - 1] + np.log(UNKNOWN)] + [total[end - len(p)] + np.log(chance[i]) for i, p in enumerate(PIECES) if marked[:end].endswith(p)]
+            total[end] = np.logaddexp.reduce(ways)
+        assert np.allclose(got, total[-1])
+
+
+def test_long_words_count_pieces_as_short_ones_do(chance):
+    """Expected uses are how fast the logarithm of the probability grows with that of a piece's probability."""
+    word, step = "abbaxcab" * 20, 1e-6
+    uses = Pieces(PIECES).expected([word], np.ones((1, 2)), chance)
+    for i in range(len(PIECES)):
+        more = chance.copy()
+        more[i] *= 1 + step
+        low, high = (Pieces(PIECES).log_probability([word], c)[0] for c in (chance, more))
+        assert np.allclose(uses[i], (high - low) / step, atol=1e-3)
+
+
 def test_languages_of_odd_texts(spark):
     docs, rows = documents(spark)
     model = learn_languages(docs, vocabulary(), rounds=2)
@@ -111,3 +136,13 @@ def test_one_kind_of_label():
 def test_vocabulary_is_found_by_path_or_folder():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert vocabulary(path) == vocabulary() and "▁the" in vocabulary()
+
+
+def test_fit_on_documents_with_very_many_lines(spark):
+    """Made-up texts of 100,000 lines: good ones are prose, bad ones are numbers."""
+    rows = [(i, ("The sun is out, and all is well.\n" if i % 2 else "77 88 99 %% 12\n") * 100_000, i % 2) for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    labels = table.select("doc_id", "quality").union(spark.createDataFrame([(0, 1)], "doc_id long, quality int"))  # contradicts a label
+    model = learn_quality(table, labels)
+    scored = with_quality(table.withColumn("text", F.substring("text", 1, 5000)), model).collect()
+    assert all((r["score"] > 0.5) == bool(r["quality"]) for r in scored)
