@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG, FunnelConfig
-from .operators import checks, estimates, history, reports
+from .operators import checks, estimates, forecast, history, intake, reports
+from .operators.balancing import balance_open_tasks as _balance
 from .operators.filling import fill_stage_actuals as _fill
 from .operators.planning import plan_stages, several_plans
 from .operators.privacy import pseudonymised
@@ -28,6 +29,7 @@ from .operators.routing import (
     route_funnel_leads as _route_funnel,
     route_partner_leads as _route_partner,
 )
+from .operators.stored_state import answers_with_stored_state as _with_stored_state
 from .operators.status import resolve_final_status as _status
 from .operators.worklist import (
     build_worklist as _worklist,
@@ -380,17 +382,13 @@ def audit_sample(spark, folder, seed: int = 42):
 def funnel_changes_audit(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     from .plans.audit import funnel_changes_audit as audit
 
-    state = FunnelState.load(spark, folder)
-    new = _publish(spark, runs.refresh(FunnelInputs.load(spark, folder), state, cfg), "funnel_changes_audit", "funnel")
-    return audit(state.funnel, new)
+    return audit(_t(spark, folder, "funnel"), refresh_funnel(spark, folder, cfg))
 
 
 def worklist_diff(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     from .plans.audit import worklist_diff as diff
 
-    state = FunnelState.load(spark, folder)
-    new = _publish(spark, runs.refresh(FunnelInputs.load(spark, folder), state, cfg), "worklist_diff", "funnel")
-    return diff(state.funnel, new)
+    return diff(_t(spark, folder, "funnel"), refresh_funnel(spark, folder, cfg))
 
 
 # ---- streaming ----------------------------------------------------------------
@@ -413,6 +411,12 @@ def stream_hourly_response_counts(spark, folder):
     return run(spark, folder, kept_folder(spark, "stream-hourly", folder))
 
 
+def stream_overdue_alerts(spark, folder):
+    from .streaming.alerts import stream_overdue_alerts as run
+
+    return run(spark, folder, kept_folder(spark, "stream-alerts", folder))
+
+
 def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
     from .streaming.jobs import stream_funnel_refresh as run
 
@@ -481,8 +485,7 @@ def run_blocking_leads(spark, folder, out: str | None = None, cfg: FunnelConfig
     """
     out = out or job_folder(spark, "run_blocking_leads")
     leads = _t(spark, folder, "leads")
-    funnel = runs.ingest(FunnelInputs.load(spark, folder), FunnelState.load(spark, folder), cfg).funnel
-    listed = several_plans(funnel, _t(spark, folder, "holidays"), cfg)
+    listed = several_plans(ingest_phase(spark, folder, cfg), _t(spark, folder, "holidays"), cfg)
     write_table(listed, table_path(out, "several_plans"))
     listed = spark.read.schema(listed.schema).parquet(table_path(out, "several_plans"))
     write_table(leads.join(listed, "lead_id", "left_semi"), table_path(f"{out}/blocked", "leads"))
@@ -503,3 +506,35 @@ def analytics_copy(spark, folder, secret: bytes | None = None, out: str | None =
         write_table(copy, table_path(out, name))
         copies[name] = spark.read.schema(copy.schema).parquet(table_path(out, name))
     return copies["funnel"]
+
+
+# ---- stored answers, forecasts, balance and intake ------------------------------
+
+AS_OF = dt.datetime(2024, 9, 30)  # the saved funnel holds what was known before
+
+
+def answers_with_stored_state(spark, folder):
+    return _with_stored_state(_answers(spark, folder), _t(spark, folder, "latest_versions"))
+
+
+def stage_reach_curve(spark, folder, as_of: dt.datetime = AS_OF, cfg: FunnelConfig = DEFAULT_CONFIG):
+    return forecast.stage_reach_curve(_t(spark, folder, "funnel"), as_of, cfg)
+
+
+def completion_forecast(spark, folder, as_of: dt.datetime = AS_OF, cfg: FunnelConfig = DEFAULT_CONFIG):
+    return forecast.completion_forecast(_t(spark, folder, "funnel"), _t(spark, folder, "responses"), as_of, cfg=cfg)
+
+
+def balance_open_tasks(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
+    return _balance(_t(spark, folder, "funnel"), cfg)
+
+
+def unusual_intake_days(spark, folder):
+    return intake.unusual_intake_days(_t(spark, folder, "leads"))
+
+
+def consolidate_leads(spark, folder, out: str | None = None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """One clean row per lead, written to ``leads.parquet`` below ``out`` as input for the next run."""
+    out = out or job_folder(spark, "consolidate_leads")
+    write_table(intake.consolidate_leads(_t(spark, folder, "leads"), _t(spark, folder, "partners"), cfg), table_path(out, "leads"))
+    return _t(spark, out, "leads")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow import jobs
 from leadflow.operators.planning import several_plans
+from leadflow.operators.worklist import build_worklist
 from leadflow.plans.audit import funnel_changes_audit
 from leadflow.plans.refresh import ingest
 from leadflow.sources.tables import FunnelInputs, FunnelState, load_table
@@ -39,7 +40,10 @@ def test_the_run_finishes_without_them(spark, cleaned):
     assert new.count() > load_table(spark, cleaned, "funnel").count()
     resumed = jobs.resume_interrupted_refresh(spark, cleaned)
     assert canon(resumed.collect()) == canon(new.collect())
-    assert jobs.worklist_diff(spark, cleaned).count() and jobs.funnel_changes_audit(spark, cleaned).count()
+    assert jobs.funnel_changes_audit(spark, cleaned).count()
+    before, after = ({(r["lead_id"], r["current_step"]) for r in build_worklist(f).collect()} for f in (load_table(spark, cleaned, "funnel"), new))
+    want = [(*task, "opened") for task in after - before] + [(*task, "closed") for task in before - after]
+    assert want and canon(jobs.worklist_diff(spark, cleaned).collect()) == canon(want)
 
 
 def test_a_stream_over_all_rows_equals_one_run(spark, cleaned):
