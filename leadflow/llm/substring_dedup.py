@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 35
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 24_000_000  # at most, apart from longer texts
+LIST_CHARS = 6_000  # of text for each list, on average: some 1000 edges
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 KNOWN_WORDS = 1_000_000  # per Python worker
 
@@ -71,6 +72,13 @@ def spans(repeated: np.ndarray, window: int) -> np.ndarray:
     return np.column_stack([at[np.r_[0, apart + 1]], at[np.r_[apart, len(at) - 1]] + window]) if len(at) else np.zeros((0, 2), int)
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _edge_lists(window: int, ranges: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -88,9 +96,9 @@ def _edge_lists(window: int, ranges: int):
 def _repeated(lists: pd.DataFrame) -> pd.DataFrame:
     """For each chunk the edges of one range that occur more than once in all lists."""
     each = [np.frombuffer(b, np.uint64) for b in lists["edges"]]
-    every = np.sort(np.concatenate(each))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
-    back = [np.unique(e[np.isin(e, twice)]) for e in each]
+    every = np.sort(np.concatenate(each), kind="stable")  # merges the sorted lists
+    twice = every[1:][every[1:] == every[:-1]]
+    back = [e[among(e, twice)] for e in each]
     return pd.DataFrame({"chunk": lists["chunk"], "edges": [b.tobytes() for b in back]})[[len(b) > 0 for b in back]]
 
 
@@ -104,20 +112,22 @@ def without_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_c
     get a result too. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chunks = (rows.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // chunk_chars + 1
+    size = rows.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    chunks = int(max(size / chunk_chars, (size / LIST_CHARS) ** 0.5)) + 1  # every chunk sends as many lists
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int")).repartition(chunks, "chunk")
     lists = dealt.mapInPandas(_edge_lists(window, chunks), "range int, chunk int, edges binary")
     repeated = lists.groupBy("range").applyInPandas(_repeated, "chunk int, edges binary")
 
     def resolve(texts: pd.DataFrame, back: pd.DataFrame) -> pd.DataFrame:
-        twice = np.sort(np.concatenate([np.zeros(1, np.uint64), *(np.frombuffer(b, np.uint64) for b in back["edges"])]))
+        twice = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in back["edges"])]), kind="stable")
         known, out = WordHashes(), []
         for text in texts["text"]:
             words = WORDS.findall(text)
-            own = edges(words, window, known)
-            found = spans(twice[np.searchsorted(twice, own, "right") - 1] == own, window)
-            gaps = zip([0, *found[:, 1].tolist()], [*found[:, 0].tolist(), len(words)])
-            kept = [w for start, end in gaps for w in words[start:end]]
+            found = spans(among(edges(words, window, known), twice), window)
+            kept = words
+            if len(found):
+                gaps = zip([0, *found[:, 1].tolist()], [*found[:, 0].tolist(), len(words)])
+                kept = [w for start, end in gaps for w in words[start:end]]
             out.append((len(words), len(words) - len(kept), found.tolist(), " ".join(kept)))
         columns = dict(zip(("n_words", "n_removed", "spans", "kept_text"), zip(*out)))
         return pd.DataFrame({"id": texts["id"], **columns})
