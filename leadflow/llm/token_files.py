@@ -21,6 +21,19 @@ from pyspark.sql import functions as F
 from ..sources.scratch import Scratch
 
 BLOCK_BYTES = 16 << 20
+# names that Spark's file systems have for stores, and those that the file library knows
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def library_address(path: str) -> str:
+    """The address under which the file library finds a file that Spark lists as ``path``."""
+    scheme, mark, rest = path.partition("://")
+    if not mark:
+        return quote(path, safe=":/@")
+    store, slash, name = rest.partition("/")
+    if scheme in ("wasb", "wasbs"):
+        store = store.replace(".blob.", ".dfs.")
+    return f"{SCHEMES.get(scheme, scheme)}://{store}{slash}{quote(name, safe='/')}"
 
 
 def token_blocks(spark: SparkSession, path: str, *, token_bytes: int = 2, pattern: str = "*", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -38,7 +51,7 @@ def _search(token_bytes: int, separator: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                system, place = fs.FileSystem.from_uri(quote(row.file, safe=":/@"))
+                system, place = fs.FileSystem.from_uri(library_address(row.file))
                 with system.open_input_file(place) as f:
                     data = f.read_at(row.tokens * token_bytes, row.first * token_bytes)
                 ends = np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == separator) + row.first

@@ -6,7 +6,7 @@ from corpus import groups
 
 from leadflow.llm import embedding_dedup
 from leadflow.llm.embedding_dedup import close_pairs, near_duplicate_vectors
-from leadflow.llm.token_files import document_lengths, token_blocks
+from leadflow.llm.token_files import library_address, document_lengths, token_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, label int, point string, size string"
 
@@ -81,3 +81,15 @@ def test_documents_across_blocks(spark, tmp_path, block_bytes):
 def test_no_files(spark, tmp_path):
     (tmp_path / "empty.bin").touch()
     assert document_lengths(token_blocks(spark, str(tmp_path)), separator=0).collect() == []
+
+
+def test_store_names_of_spark_and_the_file_library():
+    """Made-up addresses."""
+    known = {
+        "s3a://bucket/a b/part@1.bin": "s3://bucket/a%20b/part%401.bin",
+        "wasbs://box@account.blob.core.windows.net/x.bin": "abfss://box@account.dfs.core.windows.net/x.bin",
+        "gs://bucket/x.bin": "gs://bucket/x.bin",
+        "file:///tmp/x.bin": "file:///tmp/x.bin",
+        "file:/tmp/x y.bin": "file:/tmp/x%20y.bin",
+    }
+    assert {path: library_address(path) for path in known} == known
