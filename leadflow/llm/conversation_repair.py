@@ -15,7 +15,7 @@ ones those with the least audit in ASCII order.
 3. The least arc from the start begins the result, and the doubled pointers give all others
    on its way at once.
 
-The first pass over the turns sees only short marks of them, so a task holds some 500 bytes
+The first pass over the turns sees only short marks of them, so a task holds some 1,500 bytes
 for each turn of the longest conversation, however long its texts are. A second pass
 applies the edits to the texts as they stream by.
 """
