@@ -17,7 +17,9 @@ from .operators import checks, estimates, forecast, history, intake, reports
 from .operators.balancing import balance_open_tasks as _balance
 from .operators.filling import fill_stage_actuals as _fill
 from .operators.planning import plan_stages, several_plans
+from .operators.erasure import affected_leads, erased_rows, without_personal_data
 from .operators.privacy import pseudonymised
+from .operators.repair import repair_funnel as _repair
 from .operators.responses import (
     merge_latest_responses as _merge,
     pick_latest_responses as _pick,
@@ -508,6 +510,38 @@ def analytics_copy(spark, folder, secret: bytes | None = None, out: str | None =
     return copies["funnel"]
 
 
+PERSONAL_TABLES = ("leads", "funnel", "partner_leads", "responses", "stage2_responses", "latest_responses", "latest_versions")
+
+
+def erase_personal_data(spark, folder, requests: DataFrame, out: str | None = None):
+    """Write all tables that know of people without the data of those whose ``email`` is in ``requests``.
+
+    The cleaned tables go below ``out``, by default a fresh folder; the stored ones stay
+    until they are replaced by them. Returns the report of erased rows, which holds lead
+    ids and no personal data. It is written last, so that it exists only beside all tables.
+    """
+    out = out or job_folder(spark, "erase_personal_data")
+    tables = {name: _t(spark, folder, name) for name in PERSONAL_TABLES}
+    ids = table_path(out, "affected_leads")
+    write_table(affected_leads(tables, requests), ids)
+    affected = spark.read.schema("lead_id string").parquet(ids)
+    for name, table in tables.items():
+        write_table(without_personal_data(table, affected, requests), table_path(out, name))
+    report = erased_rows(tables, affected, requests)
+    write_table(report, table_path(out, "erased_rows"))
+    return spark.read.schema(report.schema).parquet(table_path(out, "erased_rows"))
+
+
+def repair_funnel(spark, folder, out: str | None = None, cfg: FunnelConfig = DEFAULT_CONFIG):
+    """Write the funnel as corrected answers and today's holidays would have it, and its worklist, below ``out``."""
+    out = out or job_folder(spark, "repair_funnel")
+    repaired = _repair(*[_t(spark, folder, name) for name in ("funnel", "responses", "stage2_responses", "holidays")], cfg)
+    write_table(repaired, table_path(out, "funnel"))
+    funnel = _t(spark, out, "funnel")
+    write_table(_worklist(funnel, cfg), table_path(out, "worklist"))
+    return funnel
+
+
 # ---- stored answers, forecasts, balance and intake ------------------------------
 
 AS_OF = dt.datetime(2024, 9, 30)  # the saved funnel holds what was known before
