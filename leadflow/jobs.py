@@ -404,7 +404,7 @@ def stream_route_leads(spark, folder):
 def stream_latest_responses(spark, folder):
     from .streaming.jobs import stream_latest_responses as run
 
-    return run(spark, folder, _t(spark, folder, "latest_responses"), kept_folder(spark, "stream-latest", folder, "latest_responses"))
+    return run(spark, folder, _t(spark, folder, "latest_responses"), kept_folder(spark, "stream-latest-responses", folder, "latest_responses"))
 
 
 def stream_hourly_response_counts(spark, folder):
@@ -424,7 +424,7 @@ def stream_funnel_refresh(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
 
     return run(
         spark, folder, FunnelState.load(spark, folder), _t(spark, folder, "holidays"), _t(spark, folder, "partners"),
-        kept_folder(spark, "stream-refresh", folder, "funnel", "latest_responses", "partner_leads", "holidays", "partners"), cfg,
+        kept_folder(spark, "stream-funnel-refresh", folder, "funnel", "latest_responses", "partner_leads", "holidays", "partners"), cfg,
     )
 
 
@@ -443,15 +443,20 @@ def qualification_propensity(spark, folder):
 
 
 def backfill_daily_runs(spark, folder, cfg: FunnelConfig = DEFAULT_CONFIG):
-    """One run per calendar day from empty state; returns the final funnel."""
+    """One run per calendar day from empty state; returns the final funnel.
+
+    Called again after a stop, in a new session too, the job goes on from its last complete
+    round. Changed inputs or another configuration start a new replay.
+    """
     from .plans.backfill import MultipleMatchError, certain_stage3_conflicts, replay_by_events
 
-    shared_dir(spark)  # replay rounds are checkpointed there
     inputs = FunnelInputs.load(spark, folder)
     hit = certain_stage3_conflicts(inputs, cfg).orderBy("day", "lead_id").first()
     if hit is not None:
         raise MultipleMatchError(f"the run of {hit['day']} plans stage 3 of lead {hit['lead_id']} several times")
-    return replay_by_events(spark, inputs, _store(spark, "backfill_daily_runs"), cfg).funnel
+    rules = hashlib.sha256(repr(cfg).encode("utf-8")).hexdigest()[:8]
+    place = kept_folder(spark, f"backfill-{rules}", folder, "leads", "responses", "stage2_responses", "holidays", "partners")
+    return replay_by_events(spark, inputs, StateStore(spark, place), cfg).funnel
 
 
 def salesperson_punctuality(spark, folder):
