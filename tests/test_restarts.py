@@ -96,3 +96,19 @@ def test_a_new_worklist_replaces_the_stored_one(spark, small, tmp_path):
     funnel.where("false").write.mode("overwrite").parquet(f"{folder}/funnel.parquet")
     assert jobs.build_worklist(spark, folder).count() == 0
     assert jobs.stored_worklist(spark, folder).count() == 0
+
+
+def test_refreshes_in_many_batches_keep_the_newest_runs(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    none = spark.createDataFrame([], LATEST)
+    none.select("lead_id", "responded_at", "status", "reason").write.parquet(f"{folder}/stage2_responses.parquet")
+    leads_df(spark, lead(lead_id="A")).write.parquet(f"{folder}/leads.parquet")
+    for day in (2, 3, 1):
+        row = ("A", "LC1", dt.datetime(2024, 5, day), f"answer {day}", None)
+        spark.createDataFrame([row], LATEST).select("lead_id", "step", "responded_at", "status", "reason").coalesce(1).write.mode("append").parquet(f"{folder}/responses.parquet")
+    got = stream_funnel_refresh(spark, folder, empty_state(spark), holidays_df(spark), partners_df(spark), out, max_files_per_trigger=1)
+    assert [r["lead_id"] for r in got.collect()] == ["A"]
+    store = StateStore(spark, out)
+    runs = store.committed()
+    assert len(runs) == 2 and runs == store.attempts() and runs[-1].seq >= 3
+    assert [r["status"] for r in store.state(runs[-1]).latest_responses.collect()] == ["answer 3"]
