@@ -74,7 +74,7 @@ def test_mixed_texts_have_the_words_of_the_plan(spark):
         texts[r[0]].add(r[1])
     for r in mixed.collect():
         got[r["doc_id"]] += size(r["text"])
-        assert any(r["text"] == t or t and t.startswith(r["text"]) for t in texts[r["doc_id"]])
+        assert any(r["text"] == t or None not in (r["text"], t) and t.startswith(r["text"]) for t in texts[r["doc_id"]])
     assert {k: v for k, v in got.items() if v} == {k: v for k, v in taken.items() if v}
 
 
