@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, TRACK_STAGES, FunnelConfig
 from ..functions.tracks import actual, planned, status, track
+from .skew import busy_leads
 
 
 def lead_state_history(versions: DataFrame) -> DataFrame:
     """The stored latest answer of each lead and step at the end of every day, up to the table's last day.
 
-    A pair's versions are first reduced to one per day, so a lead stored anew by every
-    run holds at most as many rows as there are days.
+    A version lasts until the day before the pair's next one; of several on one day the
+    last counts. Busy leads are reduced to one version per day before that, so a lead
+    stored anew by every run holds at most as many rows as there are days.
     """
     last_day = versions.agg(F.max(F.to_date("stored_at"))).first()[0]
-    version = F.max(F.struct("stored_at", "responded_at", "status", "reason")).alias("v")
-    daily = versions.where(F.col("lead_id").isNotNull()).groupBy("lead_id", "step", F.to_date("stored_at").alias("since")).agg(version)
-    following = F.lead("since").over(Window.partitionBy("lead_id", "step").orderBy("since"))
-    until = F.coalesce(F.date_sub(following, 1), F.lit(last_day).cast("date"))
-    return daily.withColumn("until", until).select(
-        "lead_id", "step", F.explode(F.sequence("since", "until")).alias("day"), "v.responded_at", "v.status", "v.reason"
-    )
+    version = ("stored_at", "responded_at", "status", "reason")
+    stored = versions.where(F.col("lead_id").isNotNull()).select("lead_id", "step", *version)
+    busy = F.col("lead_id").isin(busy_leads(stored))
+    daily = stored.where(busy).groupBy("lead_id", "step", F.to_date("stored_at")).agg(F.max(F.struct(*version)).alias("v"))
+    stored = stored.where(~busy).unionByName(daily.select("lead_id", "step", "v.*"))
+
+    following = F.lead("stored_at").over(Window.partitionBy("lead_id", "step").orderBy(*version))
+    until = F.coalesce(F.date_sub(F.to_date(following), 1), F.lit(last_day).cast("date"))
+    lasting = stored.withColumns({"since": F.to_date("stored_at"), "until": until}).where(F.col("since") <= F.col("until"))
+    return lasting.select("lead_id", "step", F.explode(F.sequence("since", "until")).alias("day"), "responded_at", "status", "reason")
 
 
 def outdated_stage_answers(funnel: DataFrame, newest: DataFrame) -> DataFrame:
