answers_with_stored_state: shuffle answers and versions once

Symptom: the job shuffled nine times as many bytes as it read, and most of its CPU time went into sorting rows again after each shuffle.
Evidence: 52 MB of answers and versions gave 461 MB of shuffle writes in six exchanges. Every lead was split by day, so nearly every answer also needed a row saying what its day began with, and those rows were shuffled three times and joined back.
Fix: only leads with a large share of the rows are still split by day. All others are merged with their versions by lead and step, in one shuffle. The version a day begins with is one more row in that merge, so the join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 388 s, shuffle 4.70 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.53 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2740 -> 1202 s, shuffle 28.79 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 9.27 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 650 -> 364 s, shuffle 4.54 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.51 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .responses import ANSWER_COLUMNS
+from .skew import busy_leads
 
 PAIR = ("lead_id", "step")
 
@@ -13,26 +13,33 @@ PAIR = ("lead_id", "step")
 def answers_with_stored_state(answers: DataFrame, versions: DataFrame) -> DataFrame:
     """Each answer with the version of its lead and step that was in force just before it.
 
-    Answers and versions are merged in time order, and the last version seen carries on.
-    That is done day by day; what was in force when a day began comes from one row per
-    pair and day. So a lead with a large share of all answers is never sorted in one task.
+    Answers and versions are merged in time order, and the newest version so far carries on.
+    For busy leads that is done day by day, and each day also gets the version it begins
+    with. So a lead with a large share of all answers is never sorted in one task.
     Answers without a lead or a time are left out; repeats stay.
     """
-    version = F.struct("stored_at", "responded_at", "status", "reason", "run_id")
-    stored = versions.where(F.col("lead_id").isNotNull() & F.col("stored_at").isNotNull())
-    stored = stored.groupBy(*PAIR, F.col("stored_at").alias("at")).agg(F.max(version).alias("version"))
     given = answers.where(F.col("lead_id").isNotNull() & F.col("responded_at").isNotNull())
-    events = given.select(*ANSWER_COLUMNS, F.col("responded_at").alias("at")).unionByName(stored, allowMissingColumns=True)
-    events = events.withColumn("day", F.to_date("at"))
+    given = given.select(*PAIR, F.col("responded_at").alias("at"), "status", "reason", F.lit(False).alias("is_version"))
+    stored = versions.where(F.col("lead_id").isNotNull() & F.col("stored_at").isNotNull())
+    stored = stored.select(*PAIR, F.col("stored_at").alias("at"), "responded_at", "status", "reason", "run_id", F.lit(True).alias("is_version"))
+    events = given.unionByName(stored, allowMissingColumns=True)
+    events = events.withColumn("day", F.when(F.col("lead_id").isin(busy_leads(events)), F.to_date("at")))
 
-    # at one time answers come first, since they saw only what was stored before
-    so_far = Window.partitionBy(*PAIR, "day").orderBy("at", F.col("version").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    version = F.when(F.col("is_version"), F.struct("at", "responded_at", "status", "reason", "run_id"))
     earlier_days = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = events.groupBy(*PAIR, "day").agg(F.max("version").alias("version"))
-    opening = daily.select(*PAIR, "day", F.last("version", True).over(earlier_days).alias("opening"))
-    seen = events.withColumn("seen", F.last("version", True).over(so_far)).where(F.col("version").isNull())
-    return seen.join(opening, [*PAIR, "day"]).withColumn("stored", F.coalesce("seen", "opening")).select(
-        *ANSWER_COLUMNS,
+    daily = events.where(F.col("day").isNotNull()).groupBy(*PAIR, "day").agg(F.max(version).alias("version"))
+    opening = daily.select(*PAIR, "day", F.max("version").over(earlier_days).alias("version")).where(F.col("version").isNotNull())
+    events = events.unionByName(opening.select(*PAIR, "day", "version.*", F.lit(True).alias("is_version")), allowMissingColumns=True)
+
+    # at one time answers come first, since they saw only what was stored before
+    so_far = Window.partitionBy(*PAIR, "day").orderBy("at", "is_version").rowsBetween(Window.unboundedPreceding, 0)
+    # shuffled before the versions are put together, as that makes the rows larger
+    merged = events.repartition(*PAIR, "day").withColumn("stored", F.max(version).over(so_far))
+    return merged.where(~F.col("is_version")).select(
+        *PAIR,
+        F.col("at").alias("responded_at"),
+        "status",
+        "reason",
         F.col("stored.run_id").alias("stored_run_id"),
         F.col("stored.responded_at").alias("stored_responded_at"),
         F.col("stored.status").alias("stored_status"),

@@ -4,10 +4,12 @@ Leads and answers are made up for the tests."""
 from datetime import date, datetime, timedelta
 
 import pytest
+from builders import latest_df
 from compare import canon
 
 from leadflow.operators.history import lead_state_history
 from leadflow.operators.skew import busy_leads
+from leadflow.operators.stored_state import answers_with_stored_state
 from leadflow.sources.schemas import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 1, 9)
@@ -75,3 +77,38 @@ def test_history_of_odd_rows(spark, monkeypatch, listed):
 
 def test_history_shuffles_ordinary_leads_once(many):
     assert shuffled_rows(lead_state_history(many)) < 1.2 * 5000
+
+
+@pytest.mark.parametrize("listed", [["A", "B"], []])
+def test_stored_state_of_odd_answers(spark, monkeypatch, listed):
+    monkeypatch.setattr("leadflow.operators.stored_state.busy_leads", lambda rows: listed)
+    midnight = datetime(2024, 3, 3)
+    versions = versions_df(
+        spark,
+        ("A", "LC1", at(0), "Lost", None, 1, at(0)),
+        ("A", "LC1", at(0), "Lost", None, 1, at(0)),  # a repeated row
+        ("A", "LC1", None, "Won", None, 9, at(0)),  # stored at the same time, without an answer time
+        ("A", "LC1", at(-5), None, None, 2, midnight),  # an older answer
+        ("B", None, at(0), "Lost", None, 1, at(0)),
+        ("C", "LC1", at(0), "Lost", None, 1, None),
+        (None, "LC1", at(0), "Lost", None, 1, at(0)),
+    )
+    first, second, none = (1, at(0), "Lost", None), (2, at(-5), None, None), (None,) * 4
+    want = [
+        ("A", "LC1", at(0), "x", None, *none),  # given when the first version was stored
+        ("A", "LC1", at(0, 1), "x", None, *first),
+        ("A", "LC1", at(0, 1), "x", None, *first),
+        ("A", "LC1", midnight, None, "y", *first),
+        ("A", "LC1", at(6), "x", None, *second),
+        ("A", "LC2", at(6), "x", None, *none),
+        ("C", "LC1", at(6), "x", None, *none),
+    ]
+    answers = latest_df(spark, *[row[:5] for row in want], (None, "LC1", at(6), "x", None), ("A", "LC1", None, "x", None))
+    assert canon(answers_with_stored_state(answers, versions).collect()) == canon(want)
+    assert answers_with_stored_state(answers.limit(0), versions).collect() == []
+    assert canon(answers_with_stored_state(answers, versions.limit(0)).collect()) == canon([(*row[:5], *none) for row in want])
+
+
+def test_stored_state_shuffles_ordinary_leads_once(many):
+    answers = many.select("lead_id", "step", "responded_at", "status", "reason").where("lead_id != 'BUSY'")
+    assert shuffled_rows(answers_with_stored_state(answers, many)) < 1.2 * (5000 + 6000)
